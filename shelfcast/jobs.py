@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import baselines, exploration, preparation
+from shelfcast.plans import baselines, exploration, features, preparation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,4 +56,15 @@ JOBS: dict[str, Job] = {
     "metrics_by_family_lag7": baselines.metrics_by_family_lag7,
     "approx_error_medians": baselines.approx_error_medians,
     "first_test_pairs": baselines.first_test_pairs,
+    # features
+    "calendar_features": features.calendar_features,
+    "lag_features": features.lag_features,
+    "rolling_mean_feature": features.rolling_mean_feature,
+    "feature_matrix_week2": features.feature_matrix_week2,
+    "feature_matrix_week3": features.feature_matrix_week3,
+    "densify_item_series": features.densify_item_series,
+    "calendar_lags_dense": features.calendar_lags_dense,
+    "family_sequences": features.family_sequences,
+    "assign_cv_folds": features.assign_cv_folds,
+    "forecast_window_rows": features.forecast_window_rows,
 }

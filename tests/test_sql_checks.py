@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shelfcast.jobs import JOBS
@@ -10,6 +12,9 @@ from shelfcast.plans.oracle import sql_names
 from compare import assert_same_rows, run_sql
 
 CHECKED = [name for name in sql_names() if name in JOBS]
+ONLY = [n for n in os.environ.get("SHELFCAST_ONLY", "").split(",") if n]
+if ONLY:
+    CHECKED = [n for n in CHECKED if n in ONLY]
 
 
 @pytest.mark.parametrize("name", CHECKED)
