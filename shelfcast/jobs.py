@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import baselines, exploration, features, preparation
+from shelfcast.plans import baselines, exploration, features, forecasting, preparation, sequences, training
+from shelfcast.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -67,4 +68,27 @@ JOBS: dict[str, Job] = {
     "family_sequences": features.family_sequences,
     "assign_cv_folds": features.assign_cv_folds,
     "forecast_window_rows": features.forecast_window_rows,
+    # forecasting
+    "store_total_series": forecasting.store_total_series,
+    "store_family_series": forecasting.store_family_series,
+    "eligible_items": forecasting.eligible_items,
+    "backtest_all_levels_lag7": forecasting.backtest_all_levels_lag7,
+    "backtest_requests_lag7": forecasting.backtest_requests_lag7,
+    "forecast_summary_per_request": forecasting.forecast_summary_per_request,
+    "answer_forecast_requests": forecasting.answer_forecast_requests,
+    # models
+    "train_week3_model": training.train_week3_model,
+    "train_week2_model": training.train_week2_model,
+    "feature_importance": training.feature_importance,
+    "reload_model_scores": training.reload_model_scores,
+    "score_all_rows": training.score_all_rows,
+    "tune_week3_model": training.tune_week3_model,
+    "compare_tuned_untuned": training.compare_tuned_untuned,
+    # sequence models
+    "family_sequence_forecast": sequences.family_sequence_forecast,
+    "sequence_forecast_all_series": sequences.sequence_forecast_all_series,
+    # streaming
+    "stream_ingest_upload": streaming.stream_ingest_upload,
+    "stream_region_clean": streaming.stream_region_clean,
+    "stream_store_daily_totals": streaming.stream_store_daily_totals,
 }

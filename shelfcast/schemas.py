@@ -98,3 +98,15 @@ UPLOAD_STANDARD_SCHEMA = T.StructType(
         T.StructField("family", T.StringType()),
     ]
 )
+
+#: A standardised sales row without an id (as in a planner upload).
+STANDARD_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("store_nbr", T.LongType()),
+        T.StructField("item_nbr", T.LongType()),
+        T.StructField("unit_sales", T.DoubleType()),
+        T.StructField("onpromotion", T.BooleanType()),
+        T.StructField("family", T.StringType()),
+    ]
+)
