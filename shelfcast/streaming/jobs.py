@@ -12,7 +12,7 @@ without losing or repeating rows.
 * ``stream_region_clean``: sales deliveries -> cleaned rows of one region's
   stores, one row per id even when copies arrive in different files.
 * ``stream_store_daily_totals``: sales deliveries -> daily totals per store,
-  each changed day upserted into a month-partitioned totals table.
+  each batch's new rows added to the month partitions they touch.
 """
 
 from __future__ import annotations
@@ -117,27 +117,48 @@ def stream_region_clean(spark: SparkSession, data_dir: str, state: str = dataset
     return spark.read.schema(schemas.SALES_SCHEMA).parquet(base + "/rows")
 
 
-def _upsert_totals(path: str):
-    """foreachBatch body: replace changed (store, date) totals in place.
+def _add_to_totals(path: str):
+    """foreachBatch body: add a batch of new (de-duplicated) rows to the
+    daily totals, rewriting only the months the batch touches.
 
-    Only the months touched by the batch are rewritten (dynamic partition
-    overwrite).  The current rows of those months are read and materialised
-    to the checkpoint folder before the overwrite, and a replayed batch
-    carries the same totals, so a retry after a failure is harmless.
+    Each rewritten month is stamped with the batch id.  If a batch is
+    replayed after a failure, months already stamped with its id (or a later
+    one) are skipped, so every row is counted exactly once even though the
+    adds are not idempotent by themselves.  Dynamic partition overwrite moves
+    a month's files into place only at commit, so the table folder holds
+    complete months only.  The month list brought to the driver is bounded
+    by the calendar.
     """
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.withColumn("month", F.date_format("date", "yyyy-MM"))
-        months = [r["month"] for r in changed.select("month").distinct().collect()]
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sums = (
+            batch.withColumn("unit_sales", clip_returns("unit_sales"))
+            .groupBy("store_nbr", "date")
+            .agg(sum_or_zero("unit_sales").alias("add_sales"), F.count(F.lit(1)).alias("add_rows"))
+            .withColumn("month", F.date_format("date", "yyyy-MM"))
+        )
+        months = {r["month"] for r in sums.select("month").distinct().collect()}
         if not months:
             return
-        merged = changed
-        if path_exists(spark, path + "/_SUCCESS"):
-            current = spark.read.parquet(path).where(F.col("month").isin(months))
-            kept = current.join(changed.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti")
-            merged = kept.unionByName(changed)
-        merged = merged.select("store_nbr", "date", "total_sales", "n_rows", "month").checkpoint(eager=True)
+        if path_exists(spark, path):
+            current = spark.read.parquet(path).where(F.col("month").isin(sorted(months)))
+            done = {r["month"] for r in current.where(F.col("batch_id") >= batch_id).select("month").distinct().collect()}
+            months -= done
+            if not months:
+                return
+            current = current.where(F.col("month").isin(sorted(months)))
+            sums = sums.where(F.col("month").isin(sorted(months)))
+            merged = current.join(sums, ["store_nbr", "date", "month"], "full").select(
+                "store_nbr",
+                "date",
+                (F.coalesce("total_sales", F.lit(0.0)) + F.coalesce("add_sales", F.lit(0.0))).alias("total_sales"),
+                (F.coalesce("n_rows", F.lit(0)) + F.coalesce("add_rows", F.lit(0))).alias("n_rows"),
+                "month",
+            )
+        else:
+            merged = sums.select("store_nbr", "date", F.col("add_sales").alias("total_sales"), F.col("add_rows").alias("n_rows"), "month")
+        merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -145,28 +166,24 @@ def _upsert_totals(path: str):
             .parquet(path)
         )
 
-    return upsert
+    return add
 
 
 def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per store, kept current as deliveries (late rows
     included) arrive; the final table equals the batch aggregate.
 
-    Copies of an id are dropped by streaming de-duplication, the totals are a
-    streaming aggregation in update mode, and every micro-batch upserts the
-    days it changed.  The month list brought to the driver per batch is
-    bounded by the calendar.
+    Copies of an id are dropped by streaming de-duplication (the only state
+    kept by Spark); every micro-batch then adds its new rows to the totals
+    of the days it touches, rewriting just those months.
     """
     _prepare_state(spark)
     base = stream_base(spark, "stream_store_totals", data_dir, {})
     rows = sales_stream(spark, data_dir).dropDuplicates(["id"])
-    totals = rows.withColumn("unit_sales", clip_returns("unit_sales")).groupBy("store_nbr", "date").agg(
-        sum_or_zero("unit_sales").alias("total_sales"), F.count(F.lit(1)).alias("n_rows")
-    )
     _run(
-        totals.writeStream.outputMode("update")
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", base + "/checkpoints/totals")
-        .foreachBatch(_upsert_totals(base + "/totals")),
+        .foreachBatch(_add_to_totals(base + "/totals")),
         "store_daily_totals",
     )
     return spark.read.parquet(base + "/totals").select("store_nbr", "date", "total_sales", "n_rows")
