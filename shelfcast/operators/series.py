@@ -89,48 +89,53 @@ def block_row_lag(
     .orderBy(block, *order)``, but without one task per group: a group may
     be a flagship store holding a large share of all rows.
 
-    1. A window per (group, block) numbers rows and takes the in-block lag,
-       which is the answer for every row after the first k of its block.
-    2. Block sizes become block offsets with a window per group over the
-       small block table (one row per group and block).
+    1. Block sizes come from a grouped count (partially aggregated before
+       the shuffle) and become block offsets through a window per group over
+       the small block table (one row per group and block).
+    2. A window per (group, block) gives every row after the first k of its
+       block its in-block lag.
     3. The first k rows of a block look back across earlier blocks; the row
-       they need is among the last k rows of some earlier block, so only
-       those head and tail rows (at most 2k per block) are joined, on the
-       row's position within its group.
+       they need is among the last k rows of some earlier block.  Heads and
+       tails are cut with row-number limits, which Spark applies per
+       partition before shuffling, and are joined on the row's position
+       within its group.
+
+    A filter on ``block`` applied to the result is pushed below the
+    per-block window by the optimizer, so only the kept blocks (plus at most
+    k tail rows of every block) are shuffled.
     """
-    wb = Window.partitionBy(*group, block).orderBy(*_cols(order))
-    whole = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = df.withColumns(
-        {
-            "_rn": F.row_number().over(wb),
-            "_cnt": F.count(F.lit(1)).over(whole),
-            "_inblock": F.lag(value, k).over(wb),
-        }
-    )
-    blocks = numbered.where(F.col("_rn") == 1).select(*group, block, "_cnt")
-    offsets = blocks.select(
-        *group,
-        block,
+    keys = [*group, block]
+    asc = Window.partitionBy(*keys).orderBy(*_cols(order))
+    desc = Window.partitionBy(*keys).orderBy(*[c.desc() for c in _cols(order)])
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    offsets = counts.select(
+        *keys,
+        "_cnt",
         F.coalesce(
             F.sum("_cnt").over(Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_off"),
     )
     tails = (
-        numbered.where(F.col("_rn") > F.col("_cnt") - k)
-        .select(*group, block, "_rn", F.col(value).alias("_tv"))
-        .join(offsets, [*group, block])
-        .select(*group, (F.col("_off") + F.col("_rn")).alias("_pos"), "_tv")
+        df.select(*keys, *order, value)
+        .withColumn("_rd", F.row_number().over(desc))
+        .where(F.col("_rd") <= k)
+        .join(offsets, keys)
+        .select(*group, (F.col("_off") + F.col("_cnt") - F.col("_rd") + 1).alias("_pos"), F.col(value).alias("_tv"))
     )
     heads = (
-        numbered.where(F.col("_rn") <= k)
-        .join(offsets, [*group, block])
+        df.withColumn("_rn", F.row_number().over(asc))
+        .where(F.col("_rn") <= k)
+        .join(offsets.select(*keys, "_off"), keys)
         .withColumn("_pos", F.col("_off") + F.col("_rn") - k)
         .join(tails, [*group, "_pos"], "left")
         .withColumn(out, F.coalesce(F.col("_tv"), F.lit(fill)))
-        .drop("_off", "_pos", "_tv")
     )
-    body = numbered.where(F.col("_rn") > k).withColumn(out, F.coalesce(F.col("_inblock"), F.lit(fill)))
+    body = (
+        df.withColumns({"_rn": F.row_number().over(asc), "_inblock": F.lag(value, k).over(asc)})
+        .where(F.col("_rn") > k)
+        .withColumn(out, F.coalesce(F.col("_inblock"), F.lit(fill)))
+    )
     cols = [*df.columns, out]
     return body.select(*cols).unionByName(heads.select(*cols))
 
