@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday
+from shelfcast.operators import quantiles
 
 
 def profile_table(df: DataFrame, date: str = "date", key: str | None = "id") -> DataFrame:
@@ -53,40 +54,41 @@ def describe_numeric(
     approx: bool = False,
     accuracy: int = 10000,
     extra: Sequence = (),
+    method: str = "auto",
 ) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of one column.
 
     Nulls are ignored.  Exact quartiles interpolate linearly at position
-    q*(n-1) (the pandas and NumPy default); they hold the column's values in
-    one aggregation buffer, so ``approx=True`` switches to a bounded-memory
-    quantile sketch whose result is a value of the data within
+    q*(n-1) (the pandas and NumPy default).  Small columns are summarised in
+    one aggregate; past the buffer limit of
+    :mod:`shelfcast.operators.quantiles` the quartiles are found by
+    position after a distributed sort.  ``approx=True`` uses a bounded-memory
+    quantile sketch instead, whose result is a value of the data within
     ``1/accuracy`` of the requested rank.  ``extra`` aggregates (named
     columns) are computed in the same pass and appended.
     """
     c = F.col(col)
-    if approx:
-        qs = F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy)
+    probs = [0.25, 0.5, 0.75]
+    if not approx and method == "auto":
+        method = "buffer" if quantiles.largest_group(df, col, []) <= quantiles.BUFFER_LIMIT else "positional"
+    base = [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max")]
+    if approx or method == "buffer":
+        qs = F.percentile_approx(c, probs, accuracy) if approx else F.percentile(c, probs)
+        out = df.agg(*base, qs.alias("_q"), *extra)
+        q_cols = [F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["q25", "median", "q75"])]
     else:
-        qs = F.percentile(c, [0.25, 0.5, 0.75])
-    out = df.agg(
-        F.count(c).alias("count"),
-        F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"),
-        qs.alias("_q"),
-        F.max(c).alias("max"),
-        *extra,
-    )
+        stats = df.agg(*base, *extra).withColumn("_k", F.lit(0))
+        qv = quantiles.exact_quantiles(df, col, probs, method=method).withColumn("_k", F.lit(0))
+        out = stats.join(qv, "_k", "left")
+        q_cols = [F.col(quantiles.quantile_name(q)).alias(n) for q, n in zip(probs, ["q25", "median", "q75"])]
     return out.select(
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].cast("double").alias("q25"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q75"),
+        *q_cols,
         "max",
-        *[name for name in out.columns if name not in ("count", "mean", "std", "min", "_q", "max")],
+        *[name for name in out.columns if name not in ("count", "mean", "std", "min", "_q", "max", "_k") and not name.startswith("q_")],
     )
 
 

@@ -158,3 +158,35 @@ def test_ordered_positions_match_a_sort(spark):
     got = [r["id"] for r in sorted(pos, key=lambda r: r["position"])]
     assert got == expected
     assert sorted(r["position"] for r in pos) == list(range(len(expected)))
+
+
+def test_positional_quantiles_match_buffered(spark):
+    from shelfcast.operators import quantiles
+
+    df = skewed_rows(spark, 3000).withColumn("v", F.col("unit_sales") + F.col("id") / 10000.0)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    a = {r["store_nbr"]: r for r in quantiles.exact_quantiles(df, "v", probs, ["store_nbr"], method="buffer").collect()}
+    b = {r["store_nbr"]: r for r in quantiles.exact_quantiles(df, "v", probs, ["store_nbr"], method="positional").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for q in probs:
+            name = quantiles.quantile_name(q)
+            assert abs(a[k][name] - b[k][name]) < 1e-9
+    whole_a = quantiles.exact_quantiles(df, "v", probs, method="buffer").first()
+    whole_b = quantiles.exact_quantiles(df, "v", probs, method="positional").first()
+    names = [quantiles.quantile_name(q) for q in probs]
+    assert all(abs(whole_a[n] - whole_b[n]) < 1e-9 for n in names)
+
+
+def test_metrics_positional_medians_match(spark):
+    df = spark.createDataFrame(
+        [("a", 2.0, 3.0), ("a", 4.0, 2.0), ("a", 5.0, 5.0), ("a", 10.0, 14.0), ("b", 1.0, 1.5), ("b", None, 2.0)],
+        "g string, y_true double, y_pred double",
+    )
+    a = sorted(regression_metrics(df, by=["g"], method="buffer").collect())
+    b = sorted(regression_metrics(df, by=["g"], method="positional").collect())
+    assert [tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in a] == [
+        tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in b
+    ]
+    c = regression_metrics(df.where("g = 'a'"), method="positional").first()
+    assert (c["MAD"], round(c["rMAD"], 6)) == (1.5, 0.333333)
