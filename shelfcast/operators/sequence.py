@@ -2,10 +2,13 @@
 
 MLlib has no recurrent regressor, so each series' model is a small LSTM
 (32 units, then a 16-unit ReLU layer and a linear output) fitted with Adam on
-that series' own 14-day windows.  Spark groups the windows by series and
-hands each group to ``applyInPandas``; a group holds one series' windows
-(bounded by the calendar), so every model fits in one task and the series
-are spread over the cluster.
+that series' own 14-day windows.  Series are hashed into buckets and Spark
+hands each bucket to ``applyInPandas``; inside a bucket the independent
+models of all its series are trained together with batched NumPy operations
+(every weight has a leading series axis), which pays the Python overhead once
+per bucket rather than once per series.  A bucket holds a bounded number of
+series, each bounded by the calendar, so every task stays small and the
+buckets spread over the cluster.
 
 Inputs are standardised with the series' training mean and deviation and
 predictions are mapped back, which keeps the recurrent gates out of
@@ -22,93 +25,107 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The per-series fit runs in Python workers, which may not have this package
+# The per-bucket fit runs in Python workers, which may not have this package
 # installed; its functions are therefore shipped with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Series trained together in one task.
+SERIES_PER_BUCKET = 64
+
+
+def _t(a: np.ndarray) -> np.ndarray:
+    """Transpose the last two axes (one matrix per series)."""
+    return np.swapaxes(a, -1, -2)
+
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-class SmallLSTM:
-    """LSTM(hidden) -> Dense(dense, ReLU) -> Dense(1), squared error."""
+class LSTMStack:
+    """``n`` independent LSTM(hidden) -> Dense(dense, ReLU) -> Dense(1)
+    regressors with squared error, trained side by side.
+
+    Every parameter has a leading axis of length ``n``; series never share
+    weights, gradients or optimizer state.
+    """
 
-    def __init__(self, hidden: int = 32, dense: int = 16, seed: int = 42):
+    def __init__(self, n: int, hidden: int = 32, dense: int = 16, seed: int = 42):
         rng = np.random.default_rng(seed)
         h = hidden
 
         def glorot(n_in, n_out):
             lim = np.sqrt(6.0 / (n_in + n_out))
-            return rng.uniform(-lim, lim, size=(n_in, n_out))
+            one = rng.uniform(-lim, lim, size=(n_in, n_out))
+            return np.repeat(one[None], n, axis=0)
 
         q, _ = np.linalg.qr(rng.normal(size=(4 * h, h)))
         self.params = {
             "Wx": glorot(1, 4 * h),
-            "Wh": q.T,
-            "b": np.concatenate([np.zeros(h), np.ones(h), np.zeros(2 * h)]),
+            "Wh": np.repeat(q.T[None], n, axis=0),
+            "b": np.repeat(np.concatenate([np.zeros(h), np.ones(h), np.zeros(2 * h)])[None], n, axis=0),
             "W1": glorot(h, dense),
-            "b1": np.zeros(dense),
+            "b1": np.zeros((n, dense)),
             "W2": glorot(dense, 1),
-            "b2": np.zeros(1),
+            "b2": np.zeros((n, 1)),
         }
         self.hidden = h
 
     def forward(self, x: np.ndarray):
-        """x: (batch, steps). Returns predictions and the cache for backprop."""
+        """x: (series, batch, steps). Returns (series, batch) predictions."""
         p, h = self.params, self.hidden
-        n, steps = x.shape
-        hs = [np.zeros((n, h))]
-        cs = [np.zeros((n, h))]
+        s, n, steps = x.shape
+        hs = [np.zeros((s, n, h))]
+        cs = [np.zeros((s, n, h))]
         gates = []
         for t in range(steps):
-            z = x[:, t : t + 1] @ p["Wx"] + hs[-1] @ p["Wh"] + p["b"]
-            i = _sigmoid(z[:, :h])
-            f = _sigmoid(z[:, h : 2 * h])
-            g = np.tanh(z[:, 2 * h : 3 * h])
-            o = _sigmoid(z[:, 3 * h :])
+            z = x[:, :, t : t + 1] * p["Wx"] + hs[-1] @ p["Wh"] + p["b"][:, None, :]
+            i = _sigmoid(z[..., :h])
+            f = _sigmoid(z[..., h : 2 * h])
+            g = np.tanh(z[..., 2 * h : 3 * h])
+            o = _sigmoid(z[..., 3 * h :])
             c = f * cs[-1] + i * g
             hs.append(o * np.tanh(c))
             cs.append(c)
             gates.append((i, f, g, o))
-        z1 = hs[-1] @ p["W1"] + p["b1"]
+        z1 = hs[-1] @ p["W1"] + p["b1"][:, None, :]
         a1 = np.maximum(z1, 0.0)
-        out = (a1 @ p["W2"] + p["b2"])[:, 0]
+        out = (a1 @ p["W2"] + p["b2"][:, None, :])[..., 0]
         return out, (x, hs, cs, gates, z1, a1)
 
     def gradients(self, x: np.ndarray, y: np.ndarray):
-        """Mean squared error and its gradient for every parameter."""
+        """Per-series mean squared error (series,) and gradients."""
         p, h = self.params, self.hidden
         out, (x, hs, cs, gates, z1, a1) = self.forward(x)
-        n = x.shape[0]
+        s, n, steps = x.shape
         diff = out - y
-        loss = float(np.mean(diff**2))
-        dout = (2.0 / n) * diff[:, None]
+        loss = np.mean(diff**2, axis=1)
+        dout = (2.0 / n) * diff[..., None]
         grads = {k: np.zeros_like(v) for k, v in p.items()}
-        grads["W2"] = a1.T @ dout
-        grads["b2"] = dout.sum(axis=0)
-        dz1 = (dout @ p["W2"].T) * (z1 > 0)
-        grads["W1"] = hs[-1].T @ dz1
-        grads["b1"] = dz1.sum(axis=0)
-        dh = dz1 @ p["W1"].T
-        dc_next = np.zeros((n, h))
-        for t in reversed(range(x.shape[1])):
+        grads["W2"] = _t(a1) @ dout
+        grads["b2"] = dout.sum(axis=1)
+        dz1 = dout @ _t(p["W2"]) * (z1 > 0)
+        grads["W1"] = _t(hs[-1]) @ dz1
+        grads["b1"] = dz1.sum(axis=1)
+        dh = dz1 @ _t(p["W1"])
+        dc_next = np.zeros((s, n, h))
+        for t in reversed(range(steps)):
             i, f, g, o = gates[t]
-            c = cs[t + 1]
-            tc = np.tanh(c)
+            tc = np.tanh(cs[t + 1])
             do = dh * tc
             dc = dc_next + dh * o * (1.0 - tc**2)
             di = dc * g
             dg = dc * i
             df = dc * cs[t]
             dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g**2), do * o * (1 - o)], axis=1)
-            grads["Wx"] += x[:, t : t + 1].T @ dz
-            grads["Wh"] += hs[t].T @ dz
-            grads["b"] += dz.sum(axis=0)
-            dh = dz @ p["Wh"].T
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g**2), do * o * (1 - o)], axis=2)
+            grads["Wx"] += x[:, None, :, t] @ dz
+            grads["Wh"] += _t(hs[t]) @ dz
+            grads["b"] += dz.sum(axis=1)
+            dh = dz @ _t(p["Wh"])
         return loss, grads
 
     def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 16, lr: float = 1e-3, seed: int = 42):
@@ -118,11 +135,12 @@ class SmallLSTM:
         v = {k: np.zeros_like(w) for k, w in self.params.items()}
         b1, b2, eps = 0.9, 0.999, 1e-7
         step = 0
+        n = x.shape[1]
         for _ in range(epochs):
-            order = rng.permutation(len(y))
-            for s in range(0, len(y), batch):
-                idx = order[s : s + batch]
-                _, grads = self.gradients(x[idx], y[idx])
+            order = rng.permutation(n)
+            for start in range(0, n, batch):
+                idx = order[start : start + batch]
+                _, grads = self.gradients(x[:, idx], y[:, idx])
                 step += 1
                 for k, gk in grads.items():
                     m[k] = b1 * m[k] + (1 - b1) * gk
@@ -144,18 +162,59 @@ def fit_predict(
     batch: int = 16,
     seed: int = 42,
 ) -> np.ndarray:
-    """Fit on standardised training windows and predict the test windows.
+    """One model per series on standardised windows.
 
-    Without training windows the prediction is the last observed value.
+    Shapes: train_x (series, n_train, window), train_y (series, n_train),
+    test_x (series, n_test, window).  Without training windows a series is
+    forecast by its last observed value.
     """
-    if len(train_y) == 0:
-        return test_x[:, -1].astype(float) if len(test_x) else np.zeros(0)
-    mu = float(np.mean(np.concatenate([train_x.ravel(), train_y])))
-    sd = float(np.std(np.concatenate([train_x.ravel(), train_y])))
-    sd = sd if sd > 0 else 1.0
-    model = SmallLSTM(seed=seed).fit((train_x - mu) / sd, (train_y - mu) / sd, epochs, batch, seed=seed)
-    pred = model.predict((test_x - mu) / sd) * sd + mu
-    return np.where(np.isfinite(pred), pred, mu)
+    s = train_x.shape[0]
+    if train_x.shape[1] == 0:
+        return test_x[:, :, -1].astype(float)
+    both = np.concatenate([train_x.reshape(s, -1), train_y], axis=1)
+    mu = both.mean(axis=1)
+    sd = both.std(axis=1)
+    sd = np.where(sd > 0, sd, 1.0)
+    model = LSTMStack(s, seed=seed)
+    model.fit((train_x - mu[:, None, None]) / sd[:, None, None], (train_y - mu[:, None]) / sd[:, None], epochs, batch, seed=seed)
+    pred = model.predict((test_x - mu[:, None, None]) / sd[:, None, None]) * sd[:, None] + mu[:, None]
+    return np.where(np.isfinite(pred), pred, mu[:, None])
+
+
+def _bucket_forecasts(pdf: pd.DataFrame, keys: list[str], date: str, epochs: int, batch: int, seed: int) -> pd.DataFrame:
+    """Fit every series of one bucket; series with the same number of
+    training and test windows are stacked into one batched fit."""
+    out = []
+    pdf = pdf.sort_values(keys + [date])
+    series = {k: g for k, g in pdf.groupby(keys, sort=True, dropna=False)}
+    by_shape: dict[tuple[int, int], list] = {}
+    for k, g in series.items():
+        shape = (int((g["split"] == "train").sum()), int((g["split"] == "test").sum()))
+        by_shape.setdefault(shape, []).append(g)
+    for (n_train, n_test), groups in sorted(by_shape.items()):
+        if n_test == 0:
+            continue
+        window = len(groups[0]["x"].iloc[0])
+        tx = np.zeros((len(groups), n_train, window))
+        ty = np.zeros((len(groups), n_train))
+        sx = np.zeros((len(groups), n_test, window))
+        for j, g in enumerate(groups):
+            train = g[g["split"] == "train"]
+            test = g[g["split"] == "test"]
+            if n_train:
+                tx[j] = np.stack(train["x"].to_numpy()).astype(float)
+                ty[j] = train["y"].to_numpy(dtype=float)
+            sx[j] = np.stack(test["x"].to_numpy()).astype(float)
+        pred = fit_predict(tx, ty, sx, epochs, batch, seed)
+        for j, g in enumerate(groups):
+            test = g[g["split"] == "test"]
+            rows = test[keys + [date]].copy()
+            rows["y_true"] = test["y"].to_numpy(dtype=float)
+            rows["y_pred"] = pred[j].astype(float)
+            out.append(rows)
+    if not out:
+        return pd.DataFrame(columns=keys + [date, "y_true", "y_pred"])
+    return pd.concat(out, ignore_index=True)
 
 
 def sequence_forecasts(
@@ -165,15 +224,25 @@ def sequence_forecasts(
     batch: int = 16,
     seed: int = 42,
     date: str = "date",
+    series_per_bucket: int = SERIES_PER_BUCKET,
 ) -> DataFrame:
     """One model per series: (keys, date, x, y, split) -> test-day forecasts.
 
     Output columns: keys, date, y_true (the window's target) and y_pred.
+    Series are hashed into buckets of at most about ``series_per_bucket``
+    series (and at least as many buckets as task slots, while there are
+    series); the bucket count follows the number of series, so the work
+    spreads over the cluster at any size.  The explicit repartition keeps
+    adaptive execution from merging these small but compute-heavy groups
+    into one task.
     """
     keys = list(keys)
-    key_fields = [windows.schema[k] for k in keys]
+    n_series = windows.select(*keys).distinct().count()
+    slots = windows.sparkSession.sparkContext.defaultParallelism * 2
+    n_buckets = max(1, -(-n_series // series_per_bucket), min(n_series, slots))
+    bucketed = windows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).repartition(n_buckets, "_bucket")
     schema = T.StructType(
-        key_fields
+        [windows.schema[k] for k in keys]
         + [
             T.StructField(date, T.DateType()),
             T.StructField("y_true", T.DoubleType()),
@@ -181,19 +250,7 @@ def sequence_forecasts(
         ]
     )
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(date)
-        train = pdf[pdf["split"] == "train"]
-        test = pdf[pdf["split"] == "test"]
-        if test.empty:
-            return pd.DataFrame(columns=[f.name for f in schema.fields])
-        tx = np.stack(train["x"].to_numpy()).astype(float) if len(train) else np.zeros((0, len(test["x"].iloc[0])))
-        ty = train["y"].to_numpy(dtype=float)
-        sx = np.stack(test["x"].to_numpy()).astype(float)
-        pred = fit_predict(tx, ty, sx, epochs, batch, seed)
-        out = test[keys + [date]].copy()
-        out["y_true"] = test["y"].to_numpy(dtype=float)
-        out["y_pred"] = pred.astype(float)
-        return out
+    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _bucket_forecasts(pdf.drop(columns=["_bucket"]), keys, date, epochs, batch, seed)
 
-    return windows.groupBy(*keys).applyInPandas(per_series, schema)
+    return bucketed.groupBy("_bucket").applyInPandas(per_bucket, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import getpass
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,9 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the cluster.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  Only a local session without one gets a fresh
-    folder of its own; a cluster session without a shared folder is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    ``setCheckpointDir``).  Only a local session without one gets a folder
+    of its own, under the system temporary folder, shared by later local
+    runs of the same user so staged tables are reused; a cluster session
+    without a shared folder is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -74,9 +79,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) before running staged jobs on a cluster"
         )
-    folder = tempfile.mkdtemp(prefix="shelfcast-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    folder = os.path.join(tempfile.gettempdir(), f"shelfcast-local-{getpass.getuser()}")
+    os.makedirs(folder, exist_ok=True)
+    sc.setCheckpointDir(folder + "/checkpoints")
+    return folder
 
 
 def work_root(spark: SparkSession) -> str:

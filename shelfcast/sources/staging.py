@@ -12,13 +12,30 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import work_root
 
 
+def _code_version() -> str:
+    """Hash of the package's code and SQL, so staged results of an older
+    version of a job are never reused by a newer one."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            digest.update(f.relative_to(root).as_posix().encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,10 +76,32 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def staged_path(spark: SparkSession, name: str, key: object) -> str:
-    digest = hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
+    full = {"key": key, "code": CODE_VERSION}
+    digest = hashlib.sha1(json.dumps(full, sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{name}-{digest}"
 
 
+def publish(spark: SparkSession, write: Callable[[str], None], path: str) -> bool:
+    """Write into a fresh sibling folder, then rename it to ``path``.
+
+    The rename is atomic on HDFS and local disks, so readers never see a
+    half-written table, and two jobs staging the same table at once cannot
+    interleave their files: the first rename wins and the other job's
+    folder (which it made itself) is removed.  Returns True if this call
+    published ``path``.
+    """
+    fs, final = _hadoop_path(spark, path)
+    tmp_path = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+    write(tmp_path)
+    _, tmp = _hadoop_path(spark, tmp_path)
+    if not fs.exists(final):
+        fs.mkdirs(final.getParent())
+        if fs.rename(tmp, final):
+            return True
+    fs.delete(tmp, True)
+    return False
+
+
 def stage_once(
     spark: SparkSession,
     name: str,
@@ -78,6 +117,14 @@ def stage_once(
     """
     key = {"inputs": input_fingerprint(spark, inputs), "params": params}
     path = staged_path(spark, name, key)
-    if path_exists(spark, path + "/_SUCCESS"):
-        return load_table(spark, path)
-    return stage_table(build(), path, partition_by)
+    if not path_exists(spark, path + "/_SUCCESS"):
+        df = build()
+
+        def write(target: str) -> None:
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
+
+        publish(spark, write, path)
+    return load_table(spark, path)
