@@ -71,7 +71,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a small reference table with whatever types it carries.
+    """Read a small lookup table with whatever types it carries.
 
     Parquet keeps its own types; CSV is read with type inference, which is
     acceptable only for small lookup tables such as the oil price list.
