@@ -133,16 +133,28 @@ def filter_values(df: DataFrame, **conditions) -> DataFrame:
 def sample_exact(df: DataFrame, key: str = "id", n: int | None = 300_000, seed: int = 42) -> DataFrame:
     """A seeded sample of exactly ``min(n, rows)`` rows without replacement.
 
-    Each row gets a pseudo-random score from a hash of (seed, key), so the
-    choice depends only on the seed and the keys, never on input order or
-    partitioning; the ``n`` lowest scores are kept.  A distributed top-n keeps
-    at most ``n`` rows per partition before the final merge.  ``n=None``
-    returns every row.
+    Each row gets a pseudo-random score in [0, 1) from a hash of (seed, key),
+    so the choice depends only on the seed and the keys, never on input order
+    or partitioning; the ``n`` lowest (score, key) pairs are kept.  Rows are
+    first filtered to scores below a threshold expected to pass about 5%
+    more than ``n`` rows (raised until at least ``n`` pass), so the final
+    ordered merge sees about ``n`` rows however many partitions the input
+    has, and the result is still exactly the ``n`` lowest scores.
+    ``n=None`` returns every row.
     """
     if n is None:
         return df
-    score = F.xxhash64(F.lit(seed), F.col(key))
-    return df.withColumn("_score", score).orderBy("_score", key).limit(n).drop("_score")
+    total = df.count()
+    if total <= n:
+        return df
+    scored = df.withColumn("_score", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(2**53)) / F.lit(float(2**53)))
+    threshold = min(1.0, 1.05 * n / total + 64.0 / total)
+    while True:
+        candidates = scored.where(F.col("_score") < threshold)
+        if threshold >= 1.0 or candidates.count() >= n:
+            break
+        threshold = min(1.0, threshold * 2)
+    return candidates.orderBy("_score", key).limit(n).drop("_score")
 
 
 def union_batches(dfs: Iterable[DataFrame]) -> DataFrame:

@@ -132,3 +132,10 @@ def test_week3_model_beats_mean_label(spark, sf0001):
     mae = pred.agg(F.avg(F.abs(F.col("y_pred") - F.col("y_true")))).first()[0]
     base = pred.agg(F.avg(F.abs(F.lit(mean_label) - F.col("y_true")))).first()[0]
     assert mae < base
+
+
+def test_null_features_are_missing_values(spark):
+    df = planted(spark, 300).withColumn("c", F.when(F.col("id") % 4 == 0, None).otherwise(F.col("c")))
+    model = models.fit_gbt(df, ["a", "b", "c"], SMALL)
+    preds = [r["y_pred"] for r in models.score(model, df, ["id"]).collect()]
+    assert len(preds) == 300 and all(np.isfinite(preds))
