@@ -62,8 +62,11 @@ def _run(writer, name: str) -> None:
 
 
 def _prepare_state(spark: SparkSession) -> None:
+    """RocksDB state with changelog checkpointing: each micro-batch commits
+    only the state changes it made instead of a snapshot of all state."""
     checkpoint_root(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def stream_ingest_upload(
