@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.broadcast import sized_broadcast
 from shelfcast.operators.profile import sum_or_zero
 
 SERIES_KEYS = ("store_nbr", "item_nbr")
@@ -294,30 +295,57 @@ def first_rows_from(
     )
 
 
-def ordered_positions(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
-    """0-based position of every row in a global order, without one task.
+def ordered_positions(df: DataFrame, order: Sequence, out: str = "position", group: Sequence[str] = ()) -> DataFrame:
+    """0-based position of every row in a total order (within ``group``),
+    without putting a whole order or group into one task.
 
-    Rows are range-partitioned and sorted on ``order`` (which must be a total
-    order); the sorted rows are checkpointed so every later read sees the same
-    partitions, each partition's count gives its offset (a table of one row per
-    partition), and a row's position is its partition offset plus its index
-    inside the partition.
+    Rows are range-partitioned and sorted on (group, order) and checkpointed,
+    so every later read sees the same partitions.  Each (group, partition)
+    count gives the partition's offset inside its group (a table of one row
+    per group and partition, broadcast after a size check), and a row's
+    position is that offset plus its index inside the partition.  ``order``
+    must make the order total (end it with a unique key); it may hold
+    descending columns.
     """
-    order_cols = _cols(order)
+    group = list(group)
+    order_cols = [*_cols(group), *_cols(order)]
     sorted_rows = (
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
         .checkpoint(eager=True)
     )
-    counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
+    counts = sorted_rows.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
+    in_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
     offsets = counts.select(
+        *group,
         "_pid",
         "_first",
-        F.coalesce(F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_c").over(in_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
     return (
-        sorted_rows.join(F.broadcast(offsets), "_pid")
+        sorted_rows.join(sized_broadcast(offsets), [*group, "_pid"])
         .withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("long"))
         .drop("_pid", "_mid", "_first", "_off")
     )
+
+
+#: Largest group a plain window may rank in one task.
+WINDOW_GROUP_LIMIT = 5_000_000
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence, out: str = "rank", limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """1-based row number within ``group`` in a total ``order``.
+
+    A window per group while the largest group has at most ``limit`` rows;
+    beyond that, positions from a distributed sort (see
+    :func:`ordered_positions`), so a group holding a large share of the rows
+    is never one task.
+    """
+    group = list(group)
+    largest = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= limit:
+        w = Window.partitionBy(*group).orderBy(*_cols(order))
+        return df.withColumn(out, F.row_number().over(w).cast("int"))
+    ranked = ordered_positions(df, order, "_pos", group)
+    return ranked.withColumn(out, (F.col("_pos") + 1).cast("int")).drop("_pos")

@@ -47,6 +47,13 @@ def build_session(
     return spark
 
 
+def _user() -> str:
+    try:
+        return getpass.getuser()
+    except (KeyError, OSError):
+        return str(os.getuid()) if hasattr(os, "getuid") else "user"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -79,7 +86,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) before running staged jobs on a cluster"
         )
-    folder = os.path.join(tempfile.gettempdir(), f"shelfcast-local-{getpass.getuser()}")
+    folder = os.path.join(tempfile.gettempdir(), f"shelfcast-local-{_user()}")
     os.makedirs(folder, exist_ok=True)
     sc.setCheckpointDir(folder + "/checkpoints")
     return folder

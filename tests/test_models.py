@@ -139,3 +139,16 @@ def test_null_features_are_missing_values(spark):
     model = models.fit_gbt(df, ["a", "b", "c"], SMALL)
     preds = [r["y_pred"] for r in models.score(model, df, ["id"]).collect()]
     assert len(preds) == 300 and all(np.isfinite(preds))
+
+
+def test_week2_model_beats_mean_label(spark, sf0001):
+    from shelfcast.plans import features, training
+
+    rows = training.train_week2_model(spark, sf0001)
+    assert rows.where("y_true is not null and abs(error - (y_pred - y_true)) > 1e-9").count() == 0
+    pred = rows.where("y_true is not null")
+    train = features.feature_matrix_week2(spark, sf0001).where("split = 'train' and unit_sales is not null")
+    mean_label = train.agg(F.avg("unit_sales")).first()[0]
+    mae = pred.agg(F.avg(F.abs(F.col("y_pred") - F.col("y_true")))).first()[0]
+    base = pred.agg(F.avg(F.abs(F.lit(mean_label) - F.col("y_true")))).first()[0]
+    assert mae < base

@@ -190,3 +190,13 @@ def test_metrics_positional_medians_match(spark):
     ]
     c = regression_metrics(df.where("g = 'a'"), method="positional").first()
     assert (c["MAD"], round(c["rMAD"], 6)) == (1.5, 0.333333)
+
+
+def test_rank_within_positional_matches_window(spark):
+    from shelfcast.operators.series import rank_within
+
+    df = skewed_rows(spark, 2000)
+    order = [F.desc("unit_sales"), F.col("id")]
+    a = {r["id"]: r["rank"] for r in rank_within(df, ["store_nbr"], order).collect()}
+    b = {r["id"]: r["rank"] for r in rank_within(df, ["store_nbr"], order, limit=10).collect()}
+    assert a == b
