@@ -19,7 +19,6 @@ Each is built once per set of inputs and parameters and reloaded afterwards
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import prepare
 from shelfcast.sources.staging import stage_once
@@ -99,7 +98,3 @@ def prepared_quarter(
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole de-duplicated fact, cleaned (flags filled, returns at 0)."""
     return prepare.clean_sales(ingested_sales(spark, data_dir))
-
-
-def lit_date(value: str):
-    return F.lit(value).cast("date")

@@ -12,7 +12,6 @@ from shelfcast.plans import datasets
 from shelfcast.plans.outputs import output_path, write_table
 from shelfcast.sources.tables import Tables, read_inferred
 
-SALES_TABLES = ["store_item_sales"]
 REGION_TABLES = ["store_item_sales", "stores", "products"]
 
 

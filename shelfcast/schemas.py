@@ -34,13 +34,6 @@ PRODUCTS_SCHEMA = T.StructType(
     ]
 )
 
-OIL_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("dcoilwtico", T.DoubleType()),
-    ]
-)
-
 #: Planner upload as delivered: German headers, dates still text.
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -87,18 +80,6 @@ HEADER_ALIASES = {
     "familie": "family",
 }
 
-#: Upload schema after header normalisation (dates still text).
-UPLOAD_STANDARD_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.StringType()),
-        T.StructField("store_nbr", T.LongType()),
-        T.StructField("item_nbr", T.LongType()),
-        T.StructField("unit_sales", T.DoubleType()),
-        T.StructField("onpromotion", T.BooleanType()),
-        T.StructField("family", T.StringType()),
-    ]
-)
-
 #: A standardised sales row without an id (as in a planner upload).
 STANDARD_ROW_SCHEMA = T.StructType(
     [
