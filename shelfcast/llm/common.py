@@ -36,7 +36,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def split_words(text: Column) -> Column:
-    return F.array_remove(F.split(text, "[ \t-\r]+"), "")
+    solid = F.btrim(text, F.lit(SPACES))
+    return F.when(solid == "", F.array().cast("array<string>")).otherwise(F.split(solid, "[ \t-\r]+"))
 
 
 def unit_hash(*columns: Column | str) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import SPACES, read_table, split_words
+from shelfcast.llm.common import read_table, split_words
 
 SYMBOLS = "#*$%&|<>"
 #: Frequent function words of English, French, German and Spanish.
@@ -41,48 +41,45 @@ RULES = (
     Rule("repeated lines", "dup_line_share", high=0.3),
 )
 
-def _repeat_words() -> Column:
-    """Words within 3-word windows that occur twice or more in the text.
+def _repeated_windows() -> Column:
+    """Places of 3-word windows that occur twice or more in the text, in order.
 
-    ``keys`` holds, in order, the hash of each window with its position in the
-    low bits; equal windows are neighbours there.
+    ``keys`` holds, sorted, the hash of each window with its place in the low
+    ``bits``; equal windows are neighbours there.
     """
-    span = F.col("span")
 
-    def block(key: Column) -> Column:
-        return key - F.pmod(key, span)
+    def place(key: Column) -> Column:
+        return key.bitwiseAND(F.col("places")).cast("int")
 
-    def same(a: Column, b: Column) -> Column:
-        at = [F.pmod(k, span).cast("int") for k in (a, b)]
-        words = [F.get("hashes", at[0] + i) == F.get("hashes", at[1] + i) for i in range(3)]
-        return F.coalesce((block(a) == block(b)) & words[0] & words[1] & words[2], F.lit(False))
+    def pair(key: Column, i: Column) -> Column:
+        other = F.get("keys", i + 1)
+        a, b = place(key), place(other)
+        words = [F.get("hashes", a + k) == F.get("hashes", b + k) for k in range(3)]
+        same = (key.bitwiseXOR(other).bitwiseAND(F.bitwise_not("places")) == 0) & words[0] & words[1] & words[2]
+        return F.when(same, F.array(a, b))
 
-    repeated = F.filter("keys", lambda k, i: same(k, F.get("keys", i - 1)) | same(k, F.get("keys", i + 1)))
-    return F.sort_array(F.transform(repeated, lambda k: F.pmod(k, span)))
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.transform("keys", pair)))))
 
 
 def text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     """Add word, symbol, stop-word and line counts of ``text``; a null text counts 0."""
     value = F.coalesce(F.col(text), F.lit(""))
-    solid = F.translate(value, SPACES, "")
-    lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
-    df = df.withColumns({"words": split_words(value), "solid": solid, "lines": lines})
+    lines = F.filter(F.split(value, "\n"), lambda x: x.rlike("[^ \t-\r]"))
+    df = df.withColumns({"words": split_words(value), "lines": lines})
     df = df.withColumns({"n_words": F.size("words").cast("long"), "hashes": F.transform("words", lambda w: F.xxhash64(w))})
-    df = df.withColumn("span", F.expr("shiftleft(1L, length(bin(n_words)))"))
-    windows = F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)))
-    df = df.withColumn("windows", F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0))))
-    keys = F.transform("windows", lambda h, i: h - F.pmod(h, F.col("span")) + i)
-    df = df.withColumn("keys", F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.array().cast("array<bigint>")).otherwise(F.sort_array(keys)))
-    df = df.withColumn("starts", _repeat_words())
+    df = df.withColumn("places", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
+    windows = F.slice("hashes", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    keys = F.transform(windows, lambda h, i: F.xxhash64(h, F.get("hashes", i + 1), F.get("hashes", i + 2)).bitwiseAND(F.bitwise_not("places")) + i)
+    df = df.withColumn("keys", F.sort_array(keys)).withColumn("starts", _repeated_windows())
     covered = F.transform("starts", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("starts", i + 1) - p, F.lit(3))))
     return df.withColumns({
-        "word_chars": F.length("solid").cast("long"),
-        "n_symbols": (F.length("solid") - F.length(F.translate("solid", SYMBOLS, ""))).cast("long"),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(value, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x),
         "stop_words": F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS, *[w.title() for w in STOP_WORDS]))).cast("long"),
-    }).drop("words", "solid", "lines", "hashes", "span", "windows", "keys", "starts")
+    }).drop("words", "lines", "hashes", "places", "keys", "starts")
 
 
 def ratios() -> dict[str, Column]:
