@@ -81,7 +81,7 @@ def components(links: DataFrame) -> DataFrame:
         return kept.union(own).where("a > b").distinct()
 
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
+    edges, state = stored(edges, "links"), None
     while True:
         edges = stored(to_least(to_least(edges, True), False), "components")
         now = edges.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
