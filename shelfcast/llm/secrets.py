@@ -13,9 +13,9 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +135,7 @@ def with_spans(df: DataFrame, text: str = "text", out: str = "found") -> DataFra
     """Add pattern matches and candidates of each whole text; a null text has none."""
 
     @F.pandas_udf(SPAN)
-    def found(texts):
+    def found(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [dict(zip(("start", "end", "kind", "value"), s)) for s in find_spans(t)])
 
     return df.withColumn(out, found(F.col(text)))
@@ -151,31 +151,31 @@ def keep_secrets(found: DataFrame, formats: FormatAutomaton) -> DataFrame:
     """Drop candidates whose format is less likely than that of labelled credentials."""
 
     @F.pandas_udf("array<boolean>")
-    def likely(values):
+    def likely(values: pd.Series) -> pd.Series:
         return values.map(lambda row: [formats.likelihood(v) >= formats.threshold for v in row])
 
     flags = likely(F.transform("found", lambda s: F.when(s["kind"] == 3, s["value"]).otherwise("")))
     return found.withColumn("flags", flags).withColumn("found", F.filter("found", lambda s, i: (s["kind"] < 3) | F.get("flags", i))).drop("flags")
 
 
+def mask_text(text: str | None, formats: FormatAutomaton, mask: str) -> str | None:
+    parts, end = [], 0
+    for start, stop, kind, value in find_spans(text):
+        if stop > end and (kind < 3 or formats.likelihood(value) >= formats.threshold):
+            parts += [text[end:start], mask] if start >= end else []  # a span that overlaps the last one extends it
+            end = stop
+    return "".join([*parts, text[end:]]) if parts else text
+
+
 def redact(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``.  Null and clean texts stay as they are."""
-    scanned = with_spans(df.drop("found"), text)
-    found = keep_secrets(scanned, learn_formats(with_spans(df.select(text), text)))
+    formats = learn_formats(with_spans(df.select(text), text))
 
     @F.pandas_udf("string")
-    def masked(texts, spans):
-        def clean(value, row):
-            parts, end = [], 0
-            for s in row:
-                if s["end"] > end:
-                    parts += [value[end : s["start"]], mask] if s["start"] >= end else []
-                    end = s["end"]
-            return "".join([*parts, value[end:]])
-
-        return texts.combine(spans, lambda v, row: clean(v, row) if len(row) else v)
-
-    return found.withColumn(text, masked(F.col(text), "found")).drop("found")
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: mask_text(t, formats, mask))
+
+    return df.withColumn(text, masked(F.col(text)))
 
 
 def _listed(spans: Column) -> Column:

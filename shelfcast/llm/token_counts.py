@@ -28,7 +28,7 @@ CHUNK = regex.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 BLANK_RUN = regex.compile(f"[{BLANKS}]*")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANKS + r"\p{L}\p{N}]+|[" + BLANKS + "]")
 #: Chunks, prefixes and pairs of tokens that one worker remembers; beyond this it starts anew.
-MOST_KNOWN = 800_000
+MOST_KNOWN = 400_000
 #: Bytes of the longest prefix whose last token is remembered across words.
 SHARED = 24
 VALUES_PER_BATCH = 4_000_000
