@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 #: The id 1 ends every document.
 END = (1).to_bytes(4, "little")
 #: Words that one worker remembers; beyond this it starts anew.
-MOST_WORDS = 500_000
+MOST_WORDS = 300_000
 TRAILING = b".,!?;"
 
 
