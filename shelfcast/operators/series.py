@@ -330,22 +330,10 @@ def ordered_positions(df: DataFrame, order: Sequence, out: str = "position", gro
     )
 
 
-#: Largest group a plain window may rank in one task.
-WINDOW_GROUP_LIMIT = 5_000_000
-
-
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence, out: str = "rank", limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence, out: str = "rank") -> DataFrame:
     """1-based row number within ``group`` in a total ``order``.
 
-    A window per group while the largest group has at most ``limit`` rows;
-    beyond that, positions from a distributed sort (see
-    :func:`ordered_positions`), so a group holding a large share of the rows
-    is never one task.
+    For groups that a catalogue bounds, such as the items of a store; see
+    :func:`ordered_positions` for groups of any size.
     """
-    group = list(group)
-    largest = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= limit:
-        w = Window.partitionBy(*group).orderBy(*_cols(order))
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
-    ranked = ordered_positions(df, order, "_pos", group)
-    return ranked.withColumn(out, (F.col("_pos") + 1).cast("int")).drop("_pos")
+    return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*_cols(order))).cast("int"))

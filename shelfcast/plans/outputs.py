@@ -11,12 +11,12 @@ from shelfcast.sources.tables import table_path
 
 
 def output_path(spark: SparkSession, job: str, data_dir: str, tables: Sequence[str], params: dict | None = None) -> str:
-    """Folder for ``job``'s outputs on these inputs; reruns reuse the folder
-    and overwrite what is inside it."""
+    """Folder for ``job``'s outputs on these inputs; reruns use the
+    same folder."""
     key = {"inputs": input_fingerprint(spark, [table_path(data_dir, t) for t in tables]), "params": params or {}}
     return staged_path(spark, job, key)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows."""
+    """Write ``df`` as the newest version of the table at ``path`` and return the stored rows."""
     return stage_table(df, path, partition_by)

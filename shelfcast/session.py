@@ -69,18 +69,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
+    if configured or current:
+        if not current:
+            sc.setCheckpointDir(configured)
+        # Spark checkpoints into a new folder for each session; staged tables stay beside it
+        return (configured or current.rstrip("/").rpartition("/")[0]).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -1,39 +1,29 @@
 """Staged tables: write a prepared DataFrame once, reload it in later jobs.
 
-A staged table is a Parquet folder under the shared work folder.  Writes use
-overwrite mode, so a job that is stopped and rerun replaces a partial table
-instead of appending to it.  ``stage_once`` names the folder after a
-fingerprint of the inputs (paths, sizes, modification times) and the
-parameters, so a later job reuses the table while its inputs are unchanged
-and rebuilds it when they change.
+A staged table is a folder of versions under the shared work folder.  Each
+write makes a version of its own, and only finished ones are read, so a job
+that is stopped and rerun never serves a partial table.  ``stage_once`` names
+the folder after a fingerprint of the inputs (paths, sizes, modification times)
+and the parameters, so a later job reuses the table while its inputs are
+unchanged and rebuilds it when they change.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import work_root
 
 
-def _code_version() -> str:
-    """Hash of the package's code and SQL, so staged results of an older
-    version of a job are never reused by a newer one."""
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
-            digest.update(f.relative_to(root).as_posix().encode())
-            digest.update(f.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
+#: Part of every staged folder's name.  Raise it when staged tables or models
+#: of an older version must not be used any more.
+LAYOUT = 2
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -63,12 +53,27 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> list:
 
 
 def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing any earlier content) and reload it."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new version under ``path`` and reload it.
+
+    Earlier versions stay, so results that still read them keep working.
+    """
+    target = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return load_table(df.sparkSession, path)
+    writer.parquet(target)
+    return load_table(df.sparkSession, target)
+
+
+def complete_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version under ``path`` whose write has finished.
+
+    The committer writes ``_SUCCESS`` last, on object stores too, so a version
+    that a stopped job left behind is passed over.
+    """
+    fs, pattern = _hadoop_path(spark, f"{path}/*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    return max((str(f.getPath().getParent()) for f in found), default=None)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +81,7 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def staged_path(spark: SparkSession, name: str, key: object) -> str:
-    full = {"key": key, "code": CODE_VERSION}
+    full = {"key": key, "layout": LAYOUT}
     digest = hashlib.sha1(json.dumps(full, sort_keys=True, default=str).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{name}-{digest}"
 
@@ -112,19 +117,9 @@ def stage_once(
 ) -> DataFrame:
     """Reload the staged table for (inputs, params), building it if absent.
 
-    The ``_SUCCESS`` marker is written last by the Parquet committer, so a
-    folder left behind by a stopped job is never mistaken for a finished one.
+    See :func:`complete_version` for tables that a stopped job left unfinished.
     """
     key = {"inputs": input_fingerprint(spark, inputs), "params": params}
     path = staged_path(spark, name, key)
-    if not path_exists(spark, path + "/_SUCCESS"):
-        df = build()
-
-        def write(target: str) -> None:
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
-
-        publish(spark, write, path)
-    return load_table(spark, path)
+    version = complete_version(spark, path)
+    return load_table(spark, version) if version else stage_table(build(), path, partition_by)

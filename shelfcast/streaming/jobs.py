@@ -36,14 +36,9 @@ from shelfcast.sources.tables import Tables
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def delivery_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """New files of ``table`` (``<table>*.parquet``) arriving in ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def delivery_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
+    """New files of ``table`` arriving in ``folder``: ``<table>*.parquet``, each a file or a folder of part files."""
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def stream_base(spark: SparkSession, job: str, folder: str, params: dict) -> str:
@@ -140,7 +135,9 @@ def _add_to_totals(path: str):
             .groupBy("store_nbr", "date")
             .agg(sum_or_zero("unit_sales").alias("add_sales"), F.count(F.lit(1)).alias("add_rows"))
             .withColumn("month", F.date_format("date", "yyyy-MM"))
+            .persist()  # the actions below would each repeat the de-duplication
         )
+        stored_sums = sums
         months = {r["month"] for r in sums.select("month").distinct().collect()}
         if not months:
             return
@@ -162,6 +159,7 @@ def _add_to_totals(path: str):
         else:
             merged = sums.select("store_nbr", "date", F.col("add_sales").alias("total_sales"), F.col("add_rows").alias("n_rows"), "month")
         merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        stored_sums.unpersist()
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -193,10 +193,10 @@ def test_metrics_positional_medians_match(spark):
 
 
 def test_rank_within_positional_matches_window(spark):
-    from shelfcast.operators.series import rank_within
+    from shelfcast.operators.series import ordered_positions, rank_within
 
     df = skewed_rows(spark, 2000)
     order = [F.desc("unit_sales"), F.col("id")]
     a = {r["id"]: r["rank"] for r in rank_within(df, ["store_nbr"], order).collect()}
-    b = {r["id"]: r["rank"] for r in rank_within(df, ["store_nbr"], order, limit=10).collect()}
+    b = {r["id"]: r["position"] + 1 for r in ordered_positions(df, order, group=["store_nbr"]).collect()}
     assert a == b

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators.models import log_run
 from shelfcast.plans.forecasting import export_forecast_csv
-from shelfcast.sources.staging import stage_once
+from shelfcast.sources.staging import complete_version, stage_once, stage_table
+from shelfcast.streaming.jobs import delivery_stream
 from shelfcast.sources.tables import read_sales
 
 
@@ -69,3 +70,23 @@ def test_run_records_append(spark):
     runs = spark.read.parquet(path).orderBy("run_name").collect()
     assert [r["run_name"] for r in runs] == ["first", "second"]
     assert runs[1]["params"]["n_trees"] == "7" and runs[0]["MAE"] == 1.0
+
+
+def test_unfinished_versions_are_passed_over(spark):
+    path = tempfile.mkdtemp(prefix="versions-") + "/table"
+    first = stage_table(spark.range(5), path)
+    spark.range(2).write.parquet(path + "/9-stopped")
+    os.remove(path + "/9-stopped/_SUCCESS")
+    assert spark.read.parquet(complete_version(spark, path)).count() == 5
+    stage_table(spark.range(7), path)
+    assert spark.read.parquet(complete_version(spark, path)).count() == 7 and first.count() == 5
+
+
+def test_streams_read_files_and_folders(spark):
+    folder = tempfile.mkdtemp(prefix="mixed-")
+    spark.range(5).repartition(3).write.parquet(folder + "/t_1.parquet")
+    spark.range(4).coalesce(1).write.parquet(folder + "/other")
+    os.rename(glob.glob(folder + "/other/part-*.parquet")[0], folder + "/t_2.parquet")
+    stream = delivery_stream(spark, folder, "t", "id long").writeStream.format("memory").queryName("mixed_files")
+    stream.option("checkpointLocation", folder + "/progress").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("mixed_files").count() == 9
