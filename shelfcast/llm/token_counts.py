@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm.common import read_table
-from shelfcast.llm.word_encoder import tokenizer_path
+from shelfcast.llm.word_encoder import byte_letters, tokenizer_path
 
 #: White space as the tokenizer sees it, which differs from Python's.
 BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,19 +34,12 @@ SHARED = 24
 VALUES_PER_BATCH = 4_000_000
 
 
-def _letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class PrefixCounter(dict):
     """Maps a chunk (white space and the word after it) to the token counts of its prefixes."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.letters = self.tokenizer.model, _letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         byte = {c: b for b, c in self.letters.items()}
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         words = [w for w in self.tokenizer.get_vocab(with_added_tokens=False) if all(c in byte for c in w)]

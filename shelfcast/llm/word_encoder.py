@@ -15,8 +15,17 @@ from tokenizers import Tokenizer
 #: The id 1 ends every document.
 END = (1).to_bytes(4, "little")
 #: Words that one worker remembers; beyond this it starts anew.
-MOST_WORDS = 300_000
+MOST_WORDS = 800_000
 TRAILING = b".,!?;"
+#: Scripts before this character (Latin, Greek, Cyrillic) have words of plain letters.
+AFTER_CYRILLIC = "\u0530"
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 def tokenizer_path(name: str) -> str:
@@ -29,17 +38,26 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        self.letters = byte_letters()
+
+    def _plain_ids(self, word: str) -> bytes:
+        """Ids of a normalised word that has only letters."""
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)])
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(TRAILING)
-        if core and core != word and core[-1:].isalnum():  # marks after a letter are words of their own
+        if core and core != word and core.decode("utf-8", "replace")[-1].isalnum():  # marks after a letter are words of their own
             ids = self[core.lower() if core.isalpha() else core] + self[word[len(core):]]
         elif word.isalpha():  # plain letters need neither normalising nor splitting
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.lower().decode())])
+            ids = self._plain_ids(word.lower().decode())
         else:
-            encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
+            text = word.decode("utf-8", "replace")
+            plain = "" if word.isascii() else self.normalizer.normalize_str(text)
+            if plain.isalpha() and max(plain) < AFTER_CYRILLIC:
+                ids = self._plain_ids(plain.encode().decode("latin-1").translate(self.letters))
+            else:
+                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 

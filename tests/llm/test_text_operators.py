@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from shelfcast.llm import languages, mixing, packing, page_text, quality, secrets, shingle_join, token_counts, token_files, vector_join
 from shelfcast.llm.common import components, new_folder
-from shelfcast.llm.word_encoder import tokenizer_path
+from shelfcast.llm.word_encoder import tokenizer_path, word_encoder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 #: Null, empty, blank, short, repeated, mixed-script and long texts.
@@ -54,6 +55,15 @@ def library_ids(text):
     return np.array([*Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")).encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
+def test_words_are_encoded_as_the_library_does():
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["Été, là!", "ΟΔΟΣ, İstanbul.", "x², ªº; Жй?", "a\u0301e, o\u0338.", "日本, ñ's.", "é<|endoftext|>é!", "$$$ don't.", "\x85b à\xa0là"]
+    for text in texts:
+        ids = np.frombuffer(word_encoder(path).encode(text.encode()), "<u4").tolist()
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_token_files_round_trip(spark, docs, empty):
     folder, path = new_folder(spark, "test"), tokenizer_path("word_bpe_49k.json")
     rows = token_files.read_token_files(token_files.write_token_files(docs, folder, path), folder).collect()
