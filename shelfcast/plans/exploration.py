@@ -166,7 +166,10 @@ def quality_report(region: DataFrame) -> DataFrame:
     ).unpivot([], ["series", "min_days", "mean_days", "max_days"], "name", "value")
     coverage = coverage.select(F.lit("coverage").alias("section"), "name", "value")
     weekdays = region.groupBy(weekday("date").alias("wd")).agg(profile.sum_or_zero("unit_sales").alias("value"))
-    weekdays = weekdays.select(F.lit("weekday").alias("section"), F.col("wd").cast("string").alias("name"), "value")
+    weekdays = region.sparkSession.range(7).withColumnRenamed("id", "wd").join(weekdays, "wd", "left")
+    weekdays = weekdays.select(
+        F.lit("weekday").alias("section"), F.col("wd").cast("string").alias("name"), F.coalesce("value", F.lit(0.0)).alias("value")
+    )
     return main.unionByName(coverage).unionByName(weekdays)
 
 

@@ -17,4 +17,4 @@ UNION ALL SELECT 'coverage', 'series', CAST(count(*) AS DOUBLE) FROM cov
 UNION ALL SELECT 'coverage', 'min_days', CAST(min(n) AS DOUBLE) FROM cov
 UNION ALL SELECT 'coverage', 'mean_days', avg(n) FROM cov
 UNION ALL SELECT 'coverage', 'max_days', CAST(max(n) AS DOUBLE) FROM cov
-UNION ALL SELECT 'weekday', CAST(isodow(date) - 1 AS VARCHAR), coalesce(sum(unit_sales), 0.0) FROM r GROUP BY isodow(date)
+UNION ALL SELECT 'weekday', CAST(d AS VARCHAR), coalesce(sum(unit_sales), 0.0) FROM range(7) AS w(d) LEFT JOIN r ON isodow(date) - 1 = d GROUP BY d

@@ -95,3 +95,10 @@ def test_approx_quartiles_rank_within_one_percent(spark, sf0001):
         assert ranks, f"{name} is not a data value"
         target = q * (n - 1)
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_quality_report_lists_weekdays_without_sales(spark):
+    row = (1, dt.date(2014, 1, 1), 3, 7, 2.5, True, "BEVERAGES")  # a Wednesday
+    schema = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean, family string"
+    report = exploration.quality_report(spark.createDataFrame([row], schema)).where("section = 'weekday'")
+    assert {r["name"]: r["value"] for r in report.collect()} == {str(d): 2.5 if d == 2 else 0.0 for d in range(7)}
