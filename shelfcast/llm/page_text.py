@@ -31,12 +31,15 @@ RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 SKIPPED = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
-    "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+CELLS = {"td", "th", "caption", "colgroup"}
+GROUPS = {"thead", "tbody", "tfoot"}
 #: An opening tag ends these open elements, up to the nearest element that may hold both.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-HOLDERS = {"ul", "ol", "dl", "table", "select"}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "rt": {"rt", "rp"}, "rp": {"rt", "rp"}}
+ENDS |= {"td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}} | dict.fromkeys(GROUPS, CELLS | {"tr"} | GROUPS)
+HOLDERS = {"ul", "ol", "dl", "menu", "table", "select", "button"}
 
 
 class Node:
@@ -48,15 +51,53 @@ class Node:
         self.density = self.total = 0.0
 
 
+def after_start(at: Node, tag: str) -> Node:
+    """The element that holds a new ``tag``, once the open elements that it ends are closed."""
+    if at.tag == "head":
+        return at.parent
+    ends, node, ended = ENDS.get(tag, ()), at, None
+    while node and node.tag not in HOLDERS:
+        if node.tag in ends or tag in BLOCKS and node.tag == "p":
+            ended = node
+        elif node.tag in BLOCKS and node.tag not in ("div", "address") and "td" not in ends:
+            break
+        node = node.parent
+    return ended.parent if ended and ended.parent else at
+
+
+def after_end(at: Node, tag: str) -> Node:
+    """The element that is open after the end tag ``tag``; one that fits no open element changes nothing."""
+    node, block = at, None
+    while node and node.tag != tag:
+        if node.tag == "table" or node.tag in CELLS and "td" not in ENDS.get(tag, ()) and tag != "table":
+            return at
+        block = node if node.tag in BLOCKS else block
+        node = node.parent
+    if not node or not node.parent:
+        return at
+    if tag in BLOCKS or tag in SKIPPED or not block:
+        return node.parent
+    # a block opened in an inline element outlives it
+    if block.parent.items and block.parent.items[-1] is block:
+        node.parent.items.append(block.parent.items.pop())
+    block.parent = node.parent
+    return at
+
+
 def parse(page: str) -> Node:
-    """The tree of a page without the parts that are skipped; unclosed and stray tags are tolerated."""
+    """The tree of a page; unclosed and stray tags are tolerated.
+
+    Skipped elements know their parent, so that they end like all others, but
+    are not among its items.
+    """
     root = at = Node("html", None)
-    skipped: list[str] = []  # open elements from the outermost skipped one on
     end = 0
     while True:
         found = TOKEN.search(page, end)
         text = page[end : found.start() if found else len(page)]
-        if text and not skipped:
+        if text:
+            if at.tag == "head" and text.strip():
+                at = at.parent
             at.items.append(html.unescape(text))
         if not found:
             return root
@@ -64,43 +105,27 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if found[1]:
-            if skipped:
-                if tag in skipped:
-                    while skipped.pop() != tag:
-                        pass
-                continue
-            node = at
-            while node and node.tag != tag:
-                node = node.parent
-            if node and node.parent:
-                at = node.parent
+            at = after_end(at, tag)
             continue
         if tag in RAW and not found[3].endswith("/"):
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, end)
             end = close.end() if close else len(page)
             continue
         if tag in VOID:
-            if not skipped:
-                at.items.append(" ")
+            at.items.append(" ")
             continue
-        if skipped:
-            skipped.append(tag)
+        if tag == "svg" and found[3].endswith("/"):
             continue
+        at = after_start(at, tag)
         names = " ".join(n.strip("\"'") for n in NAMED.findall(found[3]))
         inside = at
         while inside and inside.tag not in ("article", "main"):
             inside = inside.parent
-        if tag not in ("html", "body", "article", "main") and (tag in SKIPPED or tag == "header" and not inside or SKIPPED_NAMES.search(names)):
-            skipped.append(tag)
-            continue
-        ends = ENDS.get(tag, ())
-        node = at
-        while node and node.tag not in HOLDERS and node.tag not in ends and not (tag in BLOCKS and node.tag == "p"):
-            node = node.parent
-        if node and node.parent and node.tag not in HOLDERS:
-            at = node.parent
         child = Node(tag, at)
-        at.items.append(child)
+        if tag not in ("html", "body", "article", "main") and (tag in SKIPPED or tag == "header" and not inside or SKIPPED_NAMES.search(names)):
+            at.items.append(" " if tag in BLOCKS else "")
+        else:
+            at.items.append(child)
         at = child
 
 

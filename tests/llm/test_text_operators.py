@@ -228,3 +228,19 @@ def test_main_text_of_pages():
     )
     assert page_text.main_text(page) == "Fish & chips\nFirst bold words\nSecond one is here\nitem"
     assert [page_text.main_text(x) for x in (None, "", "plain", "<p>", "<a <b")] == ["", "", "plain", "", "<a <b"]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p class=notice>Cookies<p>The article.", "The article."),
+        ("<ul><li class=nav>Home</ul><article>The article.</article>", "The article."),
+        ("<ul><li class=nav><p>Home<li>The article.</ul>", "The article."),
+        ("<table><tr class=nav><td>Home<tr><td>The article.</table>", "The article."),
+        ("<html><head><title>x</title><body><p>The article.", "The article."),
+        ("<b><div class=menu></b>Home</div>The article.", "The article."),
+        ("<p>One<nav><p>Home</nav>Two", "One\nTwo"),
+    ],
+)
+def test_left_out_end_tags_end_skipped_elements(page, text):
+    assert page_text.main_text(page) == text
