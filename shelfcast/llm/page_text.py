@@ -3,8 +3,11 @@
 Menus, adverts and other parts that markup names as such are left out.  Every
 remaining node of the page's tree gets a density: its characters per tag, less
 where much of the text is links.  The node whose children have the largest sum
-of densities holds the article.  The least density on the way from there to the
-body is the threshold that other parts must reach to count as text too.
+of densities lies in the article.  Density grows with length, so it finds the
+article but does not judge its parts: the outermost article or main element
+around that node is kept whole, with its headings, short sections and lists.
+Parts beside it must be as dense as the way from there to the body.  A page
+without such an element is kept whole, but for lists of links.
 """
 
 from __future__ import annotations
@@ -156,6 +159,11 @@ def measure(root: Node) -> list[Node]:
     return nodes
 
 
+def lists_links(node: Node) -> bool:
+    """Whether a block is several links and little else."""
+    return node.tag in BLOCKS and node.link_tags > 1 and 2 * node.link_chars > node.chars
+
+
 def blocks(node: Node, kept: set[int]) -> Iterator[str]:
     """Text of the kept nodes below ``node`` in page order, one string for each block."""
     parts: list[str] = []
@@ -180,16 +188,20 @@ def main_text(page: str | None) -> str:
     root = parse(page or "")
     nodes = measure(root)
     best = max(nodes, key=lambda n: n.total)
-    threshold, kept, node = best.density, {id(best)}, best
-    while node.parent and node.tag != "body":
-        node = node.parent
-        threshold = min(threshold, node.density)
-    path, node = set(), best
-    while node.parent:
-        node = node.parent
-        path.add(id(node))
-    for node in nodes:  # beside the way to the article, dense parts are text as well
-        if node.parent and id(node.parent) in path and id(node) not in path and node.density >= threshold and 2 * node.link_chars <= node.chars:
+    way = [best]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    marked = [k for k, node in enumerate(way) if node.tag in ("article", "main")]
+    if not marked:  # the whole page, but for lists of links beside the densest part
+        for inner, node in zip(way, way[1:]):
+            node.items = [x for x in node.items if x is inner or isinstance(x, str) or not lists_links(x)]
+        return "\n".join(b for b in blocks(root, {id(root)}) if b)
+    way = way[marked[-1] :]
+    kept, path = {id(way[0])}, set(map(id, way))
+    threshold = min(node.density for node in way if node.tag != "html")
+    for node in nodes:  # beside the way to the article, other articles, the title and dense parts are text as well
+        beside = node.parent and id(node.parent) in path and id(node) not in path
+        if node.tag in ("article", "h1") and not lists_links(node) or beside and node.density >= threshold and 2 * node.link_chars <= node.chars:
             kept.add(id(node))
     return "\n".join(b for b in blocks(root, kept) if b)
 

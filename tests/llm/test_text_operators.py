@@ -244,3 +244,14 @@ def test_main_text_of_pages():
 )
 def test_left_out_end_tags_end_skipped_elements(page, text):
     assert page_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_short_parts_of_an_article_are_kept(holder):
+    long = " ".join(["words"] * 50)
+    parts = f"<h1>Heading</h1><section>{f'<p>{long}</p>' * 3}</section><section><p>Short.</p></section><ul><li>One<li><a href=x>Two</a></ul><blockquote>Quote</blockquote>"
+    links = "<div><a href=a>Home</a> <a href=b>News</a></div>"
+    page = f"<body>{links}<{holder}>{parts}</{holder}>{links}</body>"
+    assert page_text.main_text(page).split("\n") == ["Heading", long, long, long, "Short.", "One", "Two", "Quote"]
+    page = f"<body><div><article>{parts}</article></div><div><article><p>Reply.</p></article></div></body>"
+    assert page_text.main_text(page).split("\n")[-2:] == ["Quote", "Reply."]
