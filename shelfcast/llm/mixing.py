@@ -8,16 +8,17 @@ their inclusion, and taken in that order until the target is reached.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, running_total, stored, unit_hash
+from shelfcast.llm.common import ROWS_PER_BLOCK, read_table, running_total, stored, unit_hash
 from shelfcast.operators.series import ordered_positions
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
-#: Times that gaps left by documents too long to fit are filled with shorter ones.
-FILLS = 3
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -42,6 +43,46 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, mos
         capped = sums[0]
 
 
+def fill_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """All further steps of one source, whose ``rows`` fit in one task."""
+    rows = rows.sort_values("place")
+    start, room = int(rows["start"].iloc[0]), float(rows["room"].iloc[0])
+    steps = [(start, room)]
+    for place, amount in zip(rows["place"].tolist(), rows["amount"].tolist()):
+        if amount <= room:
+            room -= amount
+        elif amount <= steps[-1][1]:
+            steps.append((place, room))
+    stops = [place for place, _ in steps[1:]] + [int(rows["source_size"].iloc[0])]
+    return pd.DataFrame({"of_source": rows["source"].iloc[0], "start": [s[0] for s in steps], "stop": stops, "most": [s[1] for s in steps]})
+
+
+def fill_rooms(places: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Which documents fit, as (of_source, steps), when each source's room is filled in the order of its places.
+
+    ``places`` has (source, place, amount), ``rooms`` (of_source, source_size,
+    room).  A document that is too long for the room left is passed over, and
+    the source goes on behind it with all that still fit.  A step takes the
+    documents from place ``start`` to before ``stop`` of at most ``most``.
+    """
+    at = rooms.withColumn("start", F.lit(0).cast("long"))
+    kind = f"of_source {places.schema['source'].dataType.simpleString()}, start long, stop long, most double"
+    steps = [places.sparkSession.createDataFrame([], kind)]
+    while True:
+        fits = places.join(at, F.col("source").eqNullSafe(F.col("of_source"))).where("place >= start and amount <= room")
+        fits = stored(fits.withColumn("position", F.expr("(place - start) / (source_size - start)")).drop("of_source"), "fitting-documents")
+        if fits.count() <= ROWS_PER_BLOCK:
+            steps.append(fits.groupBy("source").applyInPandas(fill_in_order, kind))
+            break
+        over = running_total(fits, ["source"], "position", ["place"], "amount").where("before + amount > room")
+        stops = over.groupBy(F.col("source").alias("stopped")).agg(F.min("place").alias("stop"), F.min("before").alias("used"))
+        ends = stored(at.join(stops, F.col("of_source").eqNullSafe(F.col("stopped")), "left"), "filled-rooms")
+        steps.append(ends.selectExpr("of_source", "start", "coalesce(stop, source_size) as stop", "room as most"))
+        at = ends.where("stop is not null").selectExpr("of_source", "source_size", "room - used as room", "stop as start")
+        places = fits.select("source", "place", "amount")
+    return reduce(DataFrame.union, steps).groupBy("of_source").agg(F.collect_list(F.struct("start", "stop", "most")).alias("steps"))
+
+
 def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` (times the mix takes the row).
 
@@ -52,28 +93,23 @@ def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tupl
     """
     added = ("source_size", "target", "copies")
     df = df.drop(*added)
-    totals = df.groupBy(F.col(source).alias("source")).agg(F.coalesce(F.sum(size), F.lit(0)).alias("source_size"))
-    targets = source_targets(stored(totals, "source-sizes")).withColumnRenamed("source", "of_source")
-    df = df.join(stored(targets, "source-targets"), F.col(source).eqNullSafe(F.col("of_source"))).drop("of_source")
-    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    certain = F.floor(wanted)
-    chance = F.greatest(wanted - certain, F.lit(1e-12))
     simple = [c for c, kind in df.dtypes if kind in ("bigint", "int", "string")]
-    u = unit_hash(F.lit(seed), *simple)
-    odds = u / (1 - u) / (chance / (1 - chance))
-    df = df.withColumns({"certain": certain, "rest": F.col("target") - certain * F.col("source_size"), "rank": odds / (1 + odds), "tie": F.xxhash64(*simple)})
-    df = running_total(df.withColumn("amount", F.coalesce(F.col(size), F.lit(0))), [source], "rank", ["rank", "tie"], "amount")
-    block = Window.partitionBy(source, "block")
-    ordered = block.orderBy("rank", "tie").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("drawn", F.col("before") + F.col("amount") <= F.col("rest"))
-    for _ in range(FILLS):
-        taken = F.sum(F.when(F.col("drawn"), F.col("amount")).otherwise(0)).over(block)
-        df = df.withColumn("gap", F.col("rest") - F.col("blocks_before") - taken)
-        df = df.withColumn("fits", ~F.col("drawn") & (F.col("amount") <= F.col("gap")))
-        df = df.withColumn("filled", F.sum(F.when(F.col("fits"), F.col("amount")).otherwise(0)).over(ordered))
-        df = df.withColumn("drawn", F.col("drawn") | F.col("fits") & (F.col("filled") <= F.col("gap")))
-    df = df.withColumn("copies", F.col("certain") + F.col("drawn").cast("long"))
-    return df.drop("certain", "rest", "rank", "tie", "amount", "block", "block_total", "blocks_before", "before", "drawn", "gap", "fits", "filled")
+    df = df.withColumns({"amount": F.coalesce(F.col(size), F.lit(0)).cast("long"), "rank": unit_hash(F.lit(seed), *simple), "tie": F.xxhash64(*simple)})
+    drawn = stored(df.select(F.col(source).alias("source"), "amount", "rank", "tie"), "drawing-order")
+    targets = source_targets(stored(drawn.groupBy("source").agg(F.sum("amount").alias("source_size")), "source-sizes"))
+    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    targets = targets.withColumnRenamed("source", "of_source").withColumn("certain", F.floor(wanted))
+    targets = stored(targets.withColumn("room", F.col("target") - F.col("certain") * F.col("source_size")), "source-targets")
+    places = running_total(drawn, ["source"], "rank", ["rank", "tie"], "amount").where("amount > 0")
+    places = stored(places.select("source", F.col("before").alias("place"), "amount"), "document-places")
+    steps = fill_rooms(places, targets.select("of_source", "source_size", "room")).withColumnRenamed("of_source", "filled")
+    targets = stored(targets.join(steps, F.col("of_source").eqNullSafe(F.col("filled")), "left").drop("filled"), "source-steps")
+    df = df.join(targets, F.col(source).eqNullSafe(F.col("of_source"))).drop("of_source")
+    df = running_total(df, [source], "rank", ["rank", "tie"], "amount")
+    fits = F.exists("steps", lambda s: (F.col("before") >= s["start"]) & (F.col("before") < s["stop"]) & (F.col("amount") <= s["most"]))
+    fits = F.when(F.col("amount") > 0, F.coalesce(fits, F.lit(False))).otherwise((F.col("room") > 0) | (F.col("source_size") == 0))
+    df = df.withColumn("copies", F.col("certain") + fits.cast("long"))
+    return df.drop("certain", "room", "steps", "rank", "tie", "amount", "block", "block_total", "blocks_before", "before")
 
 
 def word_count(text: str = "text"):

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelfcast.llm import languages, mixing, packing, page_text, quality, secrets, shingle_join, token_counts, token_files, vector_join
+from shelfcast.llm import common, languages, mixing, packing, page_text, quality, secrets, shingle_join, token_counts, token_files, vector_join
 from shelfcast.llm.common import components, new_folder
 from shelfcast.llm.word_encoder import tokenizer_path, word_encoder
 
@@ -126,6 +126,19 @@ def test_mix_nears_targets(spark, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_fills_the_room_of_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(mixing, "ROWS_PER_BLOCK", 100)
+    rng = random.Random(6)
+    rows = [(i, "ab"[i % 2], rng.randrange(2000, 4000) if i % 100 < 2 else rng.randrange(5, 40)) for i in range(2000)]
+    frame = spark.createDataFrame([*rows, *[(-1, "a", 30)] * 100], "doc_id long, source string, size long")
+    taken = mixing.mix(frame).toPandas()
+    assert len(taken) == 2100
+    for _, source in taken.groupby("source"):
+        gap = source["target"].iloc[0] - (source["copies"] * source["size"]).sum()
+        assert 0 <= gap < source[source["copies"] == source["copies"].min()]["size"].min()
+
+
 def jaccard_groups(texts):
     sets = []
     for text in texts:
