@@ -3,9 +3,9 @@
 The patterns find assignments of passwords and tokens, access keys and long hex
 strings.  From labelled credentials a probabilistic automaton is inferred: their
 character classes form a prefix tree, whose states are merged where their
-outgoing frequencies are compatible.  Long mixed strings that the patterns miss
-count as secrets if the automaton finds their format as likely as that of the
-labelled ones.
+outgoing frequencies are compatible.  Long strings that the patterns miss count
+as secrets if the automaton finds their format as likely as that of labelled
+credentials it has not seen, unless they are written like words.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 NAMES = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings whose format is worth scoring: long, with letters of both cases and digits.
+#: Strings whose format is scored.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "format")
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 #: Most labelled credentials from which the automaton is inferred.
 SAMPLE = 400
+#: By character classes alone, a key of this format is the same as a word.
+WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
@@ -44,11 +46,8 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
     spans += [(m.start(), m.end(), 2, m[0]) for m in HEX.finditer(text)]
     known = sorted(spans)
     for m in CANDIDATE.finditer(text):
-        value = m[0]
-        if value.isalpha() or value.islower() or value.isupper() or value.isdigit() or not any(map(str.isdigit, value)):
-            continue
         if not any(a < m.end() and m.start() < b for a, b, _, _ in known):
-            spans.append((m.start(), m.end(), 3, value))
+            spans.append((m.start(), m.end(), 3, m[0]))
     return sorted(spans)
 
 
@@ -65,7 +64,8 @@ class FormatAutomaton:
         self.count: dict[int, dict[str, int]] = defaultdict(lambda: defaultdict(int))
         self.bound = math.sqrt(0.5 * math.log(2 / confidence))
         values, size = sorted(values), 1
-        for value in values:
+        held = values[::5] if len(values) >= 20 else []
+        for value in [v for k, v in enumerate(values) if k % 5] if held else values:
             state = 0
             for c in [*symbols(value), ""]:  # the empty symbol ends a string
                 self.count[state][c] += 1
@@ -74,8 +74,8 @@ class FormatAutomaton:
                         self.next[state][c], size = size, size + 1
                     state = self.next[state][c]
         self._merge_states()
-        scores = sorted(map(self.likelihood, values))
-        #: Format likelihood that all but one in twenty of the labelled credentials reach.
+        scores = sorted(map(self.likelihood, held or values))
+        #: Format likelihood that all but one in twenty of the credentials held out reach.
         self.threshold = scores[len(scores) // 20] if scores else math.inf
 
     def _compatible(self, a: int, b: int) -> bool:
@@ -130,6 +130,9 @@ class FormatAutomaton:
             state = self.next[state].get(c) if state is not None else None
         return total / len(word)
 
+    def accepts(self, value: str) -> bool:
+        return self.likelihood(value) >= self.threshold and not WORD.fullmatch(value)
+
 
 def with_spans(df: DataFrame, text: str = "text", out: str = "found") -> DataFrame:
     """Add pattern matches and candidates of each whole text; a null text has none."""
@@ -152,7 +155,7 @@ def keep_secrets(found: DataFrame, formats: FormatAutomaton) -> DataFrame:
 
     @F.pandas_udf("array<boolean>")
     def likely(values: pd.Series) -> pd.Series:
-        return values.map(lambda row: [formats.likelihood(v) >= formats.threshold for v in row])
+        return values.map(lambda row: [formats.accepts(v) for v in row])
 
     flags = likely(F.transform("found", lambda s: F.when(s["kind"] == 3, s["value"]).otherwise("")))
     return found.withColumn("flags", flags).withColumn("found", F.filter("found", lambda s, i: (s["kind"] < 3) | F.get("flags", i))).drop("flags")
@@ -161,7 +164,7 @@ def keep_secrets(found: DataFrame, formats: FormatAutomaton) -> DataFrame:
 def mask_text(text: str | None, formats: FormatAutomaton, mask: str) -> str | None:
     parts, end = [], 0
     for start, stop, kind, value in find_spans(text):
-        if stop > end and (kind < 3 or formats.likelihood(value) >= formats.threshold):
+        if stop > end and (kind < 3 or formats.accepts(value)):
             parts += [text[end:start], mask] if start >= end else []  # a span that overlaps the last one extends it
             end = stop
     return "".join([*parts, text[end:]]) if parts else text

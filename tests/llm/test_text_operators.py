@@ -219,6 +219,18 @@ def test_formats_are_learned_from_labelled_values():
     assert not any(formats.likelihood(v) >= formats.threshold for v in ("someOrdinaryWords12", "X1y2Z3-a4b5", "12345678"))
 
 
+@pytest.mark.parametrize("form", ["xxxxxxxxxxxxxxxxxxxxxx", "XXXXXXXXXXXXXXXXXXXXXX", "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx"])
+def test_unlabelled_keys_of_a_learned_format_are_masked(form):
+    rng = random.Random(8)  # keys made up for the test
+    letters = "0123456789" + ("ABCDEF" if form.isupper() else "abcdef")
+    made = ["".join(rng.choice(letters) if c in "xX" else c for c in form) for _ in range(300)]
+    formats = secrets.FormatAutomaton(made[:200])
+    masked = [secrets.mask_text(f"see {key} here", formats, "[secret]") == "see [secret] here" for key in made[200:]]
+    assert np.mean(masked) > 0.85
+    words = "Internationalisation counterrevolutionaries DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT a-long-name-of-several-words"
+    assert secrets.mask_text(words, formats, "[secret]") == words
+
+
 def test_languages_of_held_out_texts(spark, empty):
     stems = {"en": "the and with that from this ing tion", "fr": "les des une dans pour avec eaux ment", "de": "der die und nicht schen keit auf ein"}
     rng = random.Random(4)
