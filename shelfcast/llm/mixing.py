@@ -1,9 +1,9 @@
-"""Mix sources to target weights by Pareto order sampling.
+"""Mix sources to target weights by drawing documents in random order.
 
 A source's target, divided by its size, is the number of times each of its
-documents is wanted.  The whole part is taken for certain.  For the rest,
-documents are ranked by the odds of a random number divided by the odds of
-their inclusion, and taken in that order until the target is reached.
+documents is wanted.  The whole part is taken for certain.  For the rest, all
+documents of a source have the same chance: they are taken in the order of a
+random number, as long as they fit, until the target is reached.
 """
 
 from __future__ import annotations
