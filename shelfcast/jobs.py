@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import baselines, exploration, features, forecasting, preparation, sequences, training
+from shelfcast.plans import baselines, deliveries, exploration, features, forecasting, preparation, sequences, training
 from shelfcast.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -24,6 +24,9 @@ JOBS: dict[str, Job] = {
     "union_sales_batches": preparation.union_sales_batches,
     "validate_sales_keys": preparation.validate_sales_keys,
     "validate_forecast_requests": preparation.validate_forecast_requests,
+    # deliveries
+    "load_csv_deliveries": deliveries.load_csv_deliveries,
+    "current_sales_snapshot": deliveries.current_sales_snapshot,
     # exploration
     "profile_sales_table": exploration.profile_sales_table,
     "sales_null_counts": exploration.sales_null_counts,
@@ -57,6 +60,7 @@ JOBS: dict[str, Job] = {
     "metrics_by_family_lag7": baselines.metrics_by_family_lag7,
     "approx_error_medians": baselines.approx_error_medians,
     "first_test_pairs": baselines.first_test_pairs,
+    "croston_forecast_all_series": baselines.croston_forecast_all_series,
     # features
     "calendar_features": features.calendar_features,
     "lag_features": features.lag_features,
@@ -68,6 +72,7 @@ JOBS: dict[str, Job] = {
     "family_sequences": features.family_sequences,
     "assign_cv_folds": features.assign_cv_folds,
     "forecast_window_rows": features.forecast_window_rows,
+    "oil_price_features": features.oil_price_features,
     # forecasting
     "store_total_series": forecasting.store_total_series,
     "store_family_series": forecasting.store_family_series,

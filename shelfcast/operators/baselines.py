@@ -1,4 +1,4 @@
-"""Naive forecasts: the value k rows back, and the store x weekday mean."""
+"""Simple forecasts: the value k rows back, the store x weekday mean, and Croston's method."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday
+from shelfcast.functions.cleaning import clip_returns
 from shelfcast.operators.broadcast import sized_broadcast
 from shelfcast.operators.series import add_row_lags, block_row_lag
 
@@ -66,3 +67,43 @@ def weekday_mean_forecast(
         .withColumn(out, F.coalesce(F.col("_mean"), F.lit(0.0)))
         .drop("_mean")
     )
+
+
+def demand_days(df: DataFrame, keys: Sequence[str] = ("store_nbr", "item_nbr"), value: str = "unit_sales", date: str = "date") -> DataFrame:
+    """One row per series with ``days``: date and total of every day with sales above 0, in order.
+
+    Returns count as 0 and nulls are ignored.  The days of a series are bounded
+    by the calendar, and one shuffle by series serves both groupings.
+    """
+    totals = df.repartition(*keys).groupBy(*keys, date).agg(F.sum(clip_returns(value)).alias("total"))
+    one = F.struct(F.col(date).alias("date"), "total")
+    return totals.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("total") > 0, one))).alias("days"))
+
+
+def croston(days: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """Smoothed demand size and interval of every row of :func:`demand_days`, and the daily demand that follows.
+
+    The first demand starts the size and the first gap the interval; each later
+    one moves them by ``smoothing`` of the difference.  A single demand has no
+    interval and so no forecast; a series without demand has neither.
+    """
+    first = F.struct(
+        F.get("days", 0)["total"].alias("size"), F.lit(None).cast("double").alias("interval"), F.get("days", 0)["date"].alias("last")
+    )
+
+    def step(state, day):
+        gap = F.datediff(day["date"], state["last"]).cast("double")
+        return F.struct(
+            (state["size"] + F.lit(smoothing) * (day["total"] - state["size"])).alias("size"),
+            F.coalesce(state["interval"] + F.lit(smoothing) * (gap - state["interval"]), gap).alias("interval"),
+            day["date"].alias("last"),
+        )
+
+    folded = days.withColumn("_state", F.aggregate(F.slice("days", 2, F.greatest(F.size("days"), F.lit(1))), first, step))
+    return folded.select(
+        *[c for c in days.columns if c != "days"],
+        F.size("days").cast("long").alias("n_demand_days"),
+        F.col("_state.size").alias("demand_size"),
+        F.col("_state.interval").alias("demand_interval"),
+        (F.col("_state.size") / F.col("_state.interval")).alias("daily_forecast"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import calendar_features as add_calendar
 from shelfcast.functions.calendar import is_weekend, weekday
 from shelfcast.operators import prepare
+from shelfcast.operators.asof import last_known
 from shelfcast.operators.series import (
     add_rolling_mean,
     add_row_lags,
@@ -210,3 +211,10 @@ def forecast_window_rows(
     return first_rows_from(quarter, KEYS, ORDER, start, n).select(
         "store_nbr", "item_nbr", "position", "id", "date", "unit_sales"
     )
+
+
+def oil_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil price last known on the day of every sales row; weekends and
+    days without a price carry the one before."""
+    sales = datasets.ingested_sales(spark, data_dir).select("id", "date", "store_nbr", "item_nbr")
+    return last_known(sales, Tables(spark, data_dir).oil(), "dcoilwtico", "oil_price")

@@ -24,15 +24,15 @@ def _is_csv(path: str) -> bool:
     return path.lower().endswith((".csv", ".csv.gz"))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read ``path`` and return exactly the columns of ``schema``, by name.
+def read_declared(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read ``path`` (or several Parquet files) and return exactly the columns of ``schema``, by name.
 
     Parquet resolves the declared columns by name (and prunes the rest at the
     scan).  CSV is read with its header as text and each declared column is
     cast from the header column of the same name, so column order in the file
     never matters.  Missing columns raise instead of silently reading nulls.
     """
-    if _is_csv(path):
+    if isinstance(path, str) and _is_csv(path):
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         missing = [f.name for f in schema.fields if f.name not in raw.columns]
         if missing:
@@ -43,14 +43,14 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
                 for f in schema.fields
             ]
         )
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The raw sales fact with declared types; NaN sales become null."""
     df = read_declared(spark, path, schemas.SALES_SCHEMA)
     return df.withColumn(
