@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import baselines, deliveries, exploration, features, forecasting, preparation, sequences, training
+from shelfcast.plans import baselines, deliveries, exploration, features, forecasting, model_reports, outlook, preparation, sequences, training
 from shelfcast.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -89,6 +89,9 @@ JOBS: dict[str, Job] = {
     "score_all_rows": training.score_all_rows,
     "tune_week3_model": training.tune_week3_model,
     "compare_tuned_untuned": training.compare_tuned_untuned,
+    "forecast_next_days": outlook.forecast_next_days,
+    "rank_forecast_models": model_reports.rank_forecast_models,
+    "monitor_model_error": model_reports.monitor_model_error,
     # sequence models
     "family_sequence_forecast": sequences.family_sequence_forecast,
     "sequence_forecast_all_series": sequences.sequence_forecast_all_series,

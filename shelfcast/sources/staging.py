@@ -23,7 +23,7 @@ from shelfcast.session import work_root
 
 #: Part of every staged folder's name.  Raise it when staged tables or models
 #: of an older version must not be used any more.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -27,7 +27,8 @@ from shelfcast.operators.profile import sum_or_zero
 from shelfcast.plans import datasets
 from shelfcast.plans.preparation import standardize_upload, upload_quarantine, upload_rows
 from shelfcast.session import checkpoint_root
-from shelfcast.sources.staging import path_exists, staged_path
+from shelfcast.sources.partitions import read_partitions, replace_partitions, version_exists
+from shelfcast.sources.staging import staged_path
 from shelfcast.sources.tables import Tables
 
 #: Streaming state of de-duplication and aggregation lives in RocksDB, which
@@ -35,6 +36,8 @@ from shelfcast.sources.tables import Tables
 #: executor memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+TOTALS_SCHEMA = "store_nbr bigint, date date, total_sales double, n_rows bigint"
+
 
 def delivery_stream(spark: SparkSession, folder: str, table: str, schema) -> DataFrame:
     """New files of ``table`` arriving in ``folder``: ``<table>*.parquet``, each a file or a folder of part files."""
@@ -115,57 +118,37 @@ def stream_region_clean(spark: SparkSession, data_dir: str, state: str = dataset
     return spark.read.schema(schemas.SALES_SCHEMA).parquet(base + "/rows")
 
 
-def _add_to_totals(path: str):
+def add_to_totals(path: str):
     """foreachBatch body: add a batch of new (de-duplicated) rows to the
     daily totals, rewriting only the months the batch touches.
 
-    Each rewritten month is stamped with the batch id.  If a batch is
-    replayed after a failure, months already stamped with its id (or a later
-    one) are skipped, so every row is counted exactly once even though the
-    adds are not idempotent by themselves.  Dynamic partition overwrite moves
-    a month's files into place only at commit, so the table folder holds
-    complete months only.  The month list brought to the driver is bounded
-    by the calendar.
+    A batch's months become a version of the table that carries the batch id
+    and counts only once it is complete (see
+    :mod:`shelfcast.sources.partitions`).  A batch that is replayed after a
+    failure finds its version and does nothing, or makes it from the same
+    earlier totals, so every row counts exactly once.  The month list brought
+    to the driver is bounded by the calendar.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if version_exists(spark, path, batch_id):
+            return
         sums = (
             batch.withColumn("unit_sales", clip_returns("unit_sales"))
             .groupBy("store_nbr", "date")
-            .agg(sum_or_zero("unit_sales").alias("add_sales"), F.count(F.lit(1)).alias("add_rows"))
-            .withColumn("month", F.date_format("date", "yyyy-MM"))
-            .persist()  # the actions below would each repeat the de-duplication
-        )
-        stored_sums = sums
-        months = {r["month"] for r in sums.select("month").distinct().collect()}
-        if not months:
-            return
-        if path_exists(spark, path):
-            current = spark.read.parquet(path).where(F.col("month").isin(sorted(months)))
-            done = {r["month"] for r in current.where(F.col("batch_id") >= batch_id).select("month").distinct().collect()}
-            months -= done
-            if not months:
-                return
-            current = current.where(F.col("month").isin(sorted(months)))
-            sums = sums.where(F.col("month").isin(sorted(months)))
-            merged = current.join(sums, ["store_nbr", "date", "month"], "full").select(
-                "store_nbr",
-                "date",
-                (F.coalesce("total_sales", F.lit(0.0)) + F.coalesce("add_sales", F.lit(0.0))).alias("total_sales"),
-                (F.coalesce("n_rows", F.lit(0)) + F.coalesce("add_rows", F.lit(0))).alias("n_rows"),
-                "month",
-            )
-        else:
-            merged = sums.select("store_nbr", "date", F.col("add_sales").alias("total_sales"), F.col("add_rows").alias("n_rows"), "month")
-        merged = merged.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
-        stored_sums.unpersist()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(path)
+            .agg(sum_or_zero("unit_sales").alias("total_sales"), F.count(F.lit(1)).alias("n_rows"))
+            .persist()  # the two actions below would each repeat the de-duplication
         )
+        try:
+            month = F.date_format("date", "yyyy-MM")
+            months = [r[0] for r in sums.select(month).distinct().collect()]
+            if months:
+                merged = read_partitions(spark, path, TOTALS_SCHEMA, months).unionByName(sums).groupBy("store_nbr", "date")
+                merged = merged.agg(F.sum("total_sales").alias("total_sales"), F.sum("n_rows").alias("n_rows"))
+                replace_partitions(merged.withColumn("month", month), path, "month", order=batch_id)
+        finally:
+            sums.unpersist()
 
     return add
 
@@ -184,7 +167,7 @@ def stream_store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", base + "/checkpoints/totals")
-        .foreachBatch(_add_to_totals(base + "/totals")),
+        .foreachBatch(add_to_totals(base + "/totals")),
         "store_daily_totals",
     )
-    return spark.read.parquet(base + "/totals").select("store_nbr", "date", "total_sales", "n_rows")
+    return read_partitions(spark, base + "/totals", TOTALS_SCHEMA)
