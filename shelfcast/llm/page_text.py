@@ -3,11 +3,11 @@
 Menus, adverts and other parts that markup names as such are left out.  Every
 remaining node of the page's tree gets a density: its characters per tag, less
 where much of the text is links.  The node whose children have the largest sum
-of densities lies in the article.  Density grows with length, so it finds the
-article but does not judge its parts: the outermost article or main element
-around that node is kept whole, with its headings, short sections and lists.
-Parts beside it must be as dense as the way from there to the body.  A page
-without such an element is kept whole, but for lists of links.
+of densities lies in the article, and the least density from there up to the body
+is the threshold of dense text.  Density grows with length, so it finds the
+article but does not judge its parts: the outermost article or main element around
+the densest node is kept whole, with its headings, short sections and lists.
+Without one, it is the outermost element below the body that holds all dense text.
 """
 
 from __future__ import annotations
@@ -25,10 +25,14 @@ from shelfcast.llm.common import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?A-Za-z][^>]*+>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:bar|igation)?|breadcrumbs?|side-?bar|"
-    r"footer|masthead|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|comments?|complementary|contentinfo)(?:$|[\s_-])", re.I
-)
+NAMES = (
+    "ads? adverts? advertisement sponsor(?:ed)? promo banner menu nav(?:bar|igation)? breadcrumbs? side-?bar footer masthead cookies? consent notice "
+    "alert popup modal newsletter subscribe share social related comments? complementary contentinfo"
+).replace(" ", "|")
+#: Names of parts that are left out; outside an article also as a part of a name, as in ``top-menu``.
+SKIPPED_NAMES = re.compile(rf"(?:^|[\s_-])(?:{NAMES})(?:$|[\s_-])", re.I)
+WHOLE_NAMES = re.compile(rf"(?:^|\s)(?:{NAMES})(?:$|\s)", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Their content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 SKIPPED = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu"}
@@ -46,10 +50,12 @@ HOLDERS = {"ul", "ol", "dl", "menu", "table", "select", "button"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "open", "items", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.items = tag, parent, []
+        above = parent.open if parent else frozenset()
+        self.open = above if tag in above else above | {tag}  # the tags of this element and all around it
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -59,6 +65,8 @@ def after_start(at: Node, tag: str) -> Node:
     if at.tag == "head":
         return at.parent
     ends, node, ended = ENDS.get(tag, ()), at, None
+    if at.open.isdisjoint(ends) and not (tag in BLOCKS and "p" in at.open):
+        return at
     while node and node.tag not in HOLDERS:
         if node.tag in ends or tag in BLOCKS and node.tag == "p":
             ended = node
@@ -71,6 +79,8 @@ def after_start(at: Node, tag: str) -> Node:
 def after_end(at: Node, tag: str) -> Node:
     """The element that is open after the end tag ``tag``; one that fits no open element changes nothing."""
     node, block = at, None
+    if tag not in at.open:
+        return at
     while node and node.tag != tag:
         if node.tag == "table" or node.tag in CELLS and "td" not in ENDS.get(tag, ()) and tag != "table":
             return at
@@ -94,9 +104,11 @@ def parse(page: str) -> Node:
     are not among its items.
     """
     root = at = Node("html", None)
-    end = 0
+    end, last = 0, page.rfind(">") + 1  # no tag ends after this
     while True:
-        found = TOKEN.search(page, end)
+        found = TOKEN.search(page, end, last)
+        if found and found.end() == last < len(page) and found[0].startswith("<!--") and not found[0].endswith("-->"):
+            page = page[:last]  # an open comment reaches to the end
         text = page[end : found.start() if found else len(page)]
         if text:
             if at.tag == "head" and text.strip():
@@ -121,11 +133,10 @@ def parse(page: str) -> Node:
             continue
         at = after_start(at, tag)
         names = " ".join(n.strip("\"'") for n in NAMED.findall(found[3]))
-        inside = at
-        while inside and inside.tag not in ("article", "main"):
-            inside = inside.parent
+        inside = not at.open.isdisjoint(("article", "main"))
+        named = (WHOLE_NAMES if inside else SKIPPED_NAMES).search(names) and not (inside and tag in HEADINGS)
         child = Node(tag, at)
-        if tag not in ("html", "body", "article", "main") and (tag in SKIPPED or tag == "header" and not inside or SKIPPED_NAMES.search(names)):
+        if tag not in ("html", "body", "article", "main") and (tag in SKIPPED or tag == "header" and not inside or named):
             at.items.append(" " if tag in BLOCKS else "")
         else:
             at.items.append(child)
@@ -183,6 +194,27 @@ def blocks(node: Node, kept: set[int]) -> Iterator[str]:
     yield " ".join("".join(parts).split())
 
 
+def least_density(way: list[Node]) -> float:
+    """The threshold of dense text: the least density on the way from the densest part up to the body."""
+    return min((node.density for node in way if node.tag != "html"), default=way[0].density)
+
+
+def text_holder(nodes: list[Node], way: list[Node]) -> int:
+    """The place on ``way``, from the densest part to the root, of the element to keep whole where no markup names the article.
+
+    It is the outermost element below the body that holds all dense text, or
+    else the body.
+    """
+    threshold, places = least_density(way), {id(node): k for k, node in enumerate(way)}
+    highest, under = 0, {}
+    for node in nodes:  # parents first
+        under[id(node)] = places.get(id(node), under.get(id(node.parent), len(way) - 1))
+        if id(node) not in places and node.tag in BLOCKS and node.density >= threshold and 2 * node.link_chars <= node.chars:
+            highest = max(highest, under[id(node)])
+    inner = [k for k, node in enumerate(way) if node.tag not in ("html", "body")]
+    return max(highest, inner[-1] if inner else 0)
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty if there is none."""
     root = parse(page or "")
@@ -192,16 +224,15 @@ def main_text(page: str | None) -> str:
     while way[-1].parent:
         way.append(way[-1].parent)
     marked = [k for k, node in enumerate(way) if node.tag in ("article", "main")]
-    if not marked:  # the whole page, but for lists of links beside the densest part
-        for inner, node in zip(way, way[1:]):
+    holder = marked[-1] if marked else text_holder(nodes, way)
+    if not marked:  # lists of links beside the densest part are no text of the page
+        for inner, node in zip(way, way[1 : holder + 1]):
             node.items = [x for x in node.items if x is inner or isinstance(x, str) or not lists_links(x)]
-        return "\n".join(b for b in blocks(root, {id(root)}) if b)
-    way = way[marked[-1] :]
-    kept, path = {id(way[0])}, set(map(id, way))
-    threshold = min(node.density for node in way if node.tag != "html")
+    way = way[holder:]
+    kept, path, threshold = {id(way[0])}, set(map(id, way)), least_density(way)
     for node in nodes:  # beside the way to the article, other articles, the title and dense parts are text as well
         beside = node.parent and id(node.parent) in path and id(node) not in path
-        if node.tag in ("article", "h1") and not lists_links(node) or beside and node.density >= threshold and 2 * node.link_chars <= node.chars:
+        if node.tag in ("article", "h1") and not lists_links(node) or marked and beside and node.density >= threshold and 2 * node.link_chars <= node.chars:
             kept.add(id(node))
     return "\n".join(b for b in blocks(root, kept) if b)
 

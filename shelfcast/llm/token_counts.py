@@ -8,9 +8,11 @@ where a budget of tokens ends, without encoding again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,13 +26,11 @@ from shelfcast.llm.word_encoder import byte_letters, tokenizer_path
 #: White space as the tokenizer sees it, which differs from Python's.
 BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Tokens never reach from a word into the white space after it.
-CHUNK = regex.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
-BLANK_RUN = regex.compile(f"[{BLANKS}]*")
+CHUNK = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+BLANK_RUN = re.compile(f"[{BLANKS}]*")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANKS + r"\p{L}\p{N}]+|[" + BLANKS + "]")
-#: Chunks, prefixes and pairs of tokens that one worker remembers; beyond this it starts anew.
+#: Chunks and pairs of tokens that one worker remembers; beyond this it starts anew.
 MOST_KNOWN = 400_000
-#: Bytes of the longest prefix whose last token is remembered across words.
-SHARED = 24
 VALUES_PER_BATCH = 4_000_000
 
 
@@ -42,43 +42,55 @@ class PrefixCounter(dict):
         self.model, self.letters = self.tokenizer.model, byte_letters()
         byte = {c: b for b, c in self.letters.items()}
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        words = [w for w in self.tokenizer.get_vocab(with_added_tokens=False) if all(c in byte for c in w)]
-        self.vocabulary = {bytes(byte[c] for c in w) for w in words}
-        self.longest = max(map(len, self.vocabulary))
-        self.ends: dict[bytes, tuple[int, bytes]] = {}
-        self.beside: dict[tuple[bytes, bytes], bool] = {}
-
-    def _may_follow(self, left: bytes, right: bytes) -> bool:
-        pair = (left, right)
-        if pair not in self.beside:
-            found = self.model.tokenize((left + right).decode("latin-1").translate(self.letters))
-            self.beside[pair] = len(found) == 2 and found[0].offsets[1] == len(left.decode("latin-1").translate(self.letters).encode())
-        return self.beside[pair]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.names = [w for w in vocabulary if all(c in byte for c in w)]
+        self.tokens = ahocorasick.Automaton()  # finds all tokens that end at a place, longest first
+        for number, name in enumerate(self.names):
+            self.tokens.add_word("".join(chr(byte[c]) for c in name), (len(name), number))
+        self.tokens.make_automaton()
+        self.beside: dict[int, bool] = {}
+
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Whether two tokens stay as they are side by side."""
+        first = self.names[left]
+        found = self.model.tokenize(first + self.names[right])
+        return len(found) == 2 and found[0].offsets[1] == len(first.encode())
 
     def piece_counts(self, piece: str) -> list[int]:
         """Tokens of each prefix of a piece that the tokenizer splits no further."""
-        data = piece.encode("utf-8", "replace")
+        data = piece if piece.isascii() else piece.encode("utf-8", "replace").decode("latin-1")
         if len(data) == 1:
             return [1]
-        states = [(0, b"")]  # tokens of each prefix, and the last of them
-        for end in range(1, len(data) + 1):
-            prefix = data[:end] if end <= SHARED else None
-            state = self.ends.get(prefix)
-            if state is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = data[start:end]
-                    if token in self.vocabulary and (not start or self._may_follow(states[start][1], token)):
-                        break
-                state = (states[start][0] + 1, token)
-                if prefix:
-                    self.ends[prefix] = state
-            states.append(state)
+        counts, last, done = [0], [0], -1  # tokens of each prefix, and the last of them
+        beside, n_names = self.beside, len(self.names)
+        for end, (length, token) in self.tokens.iter(data):
+            if end == done:
+                continue
+            start = end + 1 - length
+            if start:
+                pair = last[start] * n_names + token
+                fits = beside.get(pair)
+                if fits is None:
+                    fits = beside[pair] = self._may_follow(last[start], token)
+                if not fits:
+                    continue
+            counts.append(counts[start] + 1)
+            last.append(token)
+            done = end
         if len(data) == len(piece):
-            return [n for n, _ in states[1:]]
+            return counts[1:]
         ends = np.cumsum([len(c.encode("utf-8", "replace")) for c in piece]).tolist()
-        return [states[end][0] for end in ends]
+        return [counts[end] for end in ends]
 
     def __missing__(self, chunk: str) -> np.ndarray:
+        if chunk[0] == " ":
+            if chunk[1:].isalpha():  # a blank and letters are one piece
+                self[chunk] = result = np.array(self.piece_counts(chunk), np.int32)
+                return result
+            if chunk[-1] in ".,!?;:" and chunk[1:-1].isalpha():  # and a mark after them is another
+                word = self[chunk[:-1]]
+                self[chunk] = result = np.append(word, word[-1] + np.int32(1))
+                return result
         blanks = BLANK_RUN.match(chunk).end()
         counts = self.piece_counts(chunk[:blanks]) if blanks else []
         if blanks < len(chunk):  # the last blank goes with the word, those before it are a piece
@@ -98,13 +110,15 @@ class PrefixCounter(dict):
         parts = [self[c] for c in CHUNK.findall(text)]
         if not parts:
             return np.zeros(0, np.int32)
-        totals = np.cumsum([0, *[p[-1] for p in parts[:-1]]])
-        return np.concatenate(parts) + np.repeat(totals, [len(p) for p in parts]).astype(np.int32)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        counts = np.concatenate(parts)
+        totals = counts[np.cumsum(sizes) - 1]
+        return counts + np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
 
     def count(self, text: str | None) -> np.ndarray:
         """Tokens of ``text[:1]``, ``text[:2]`` and so on; the last is the text's own count."""
         text = text or ""
-        for known in (self, self.ends, self.beside):
+        for known in (self, self.beside):
             if len(known) > MOST_KNOWN:
                 known.clear()
         (special,) = self.special

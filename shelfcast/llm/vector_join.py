@@ -21,7 +21,7 @@ from shelfcast.llm.common import components, read_table, stored
 COSINE = 0.95
 BLOCKS = 4
 #: Vectors of a range that one task compares; larger ranges are cut into parts that meet in pairs.
-VECTORS_PER_TASK = 12_000
+VECTORS_PER_TASK = 40_000
 ROWS_PER_STEP = 500
 
 
@@ -31,34 +31,39 @@ def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
 
 
-def rotated(vectors: pa.Array, size: int) -> np.ndarray:
-    """Unit vectors in double precision, rotated."""
+def unit_vectors(vectors: pa.Array, size: int) -> np.ndarray:
     x = vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
     x = x / np.abs(x).max(axis=1, keepdims=True)
-    return (x / np.linalg.norm(x, axis=1, keepdims=True)) @ rotation(size)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def block_edges(size: int, blocks: int) -> np.ndarray:
     return np.linspace(0, size, min(blocks, size) + 1).astype(int)
 
 
-def link_range(x: np.ndarray, home: np.ndarray, part: np.ndarray, copies: np.ndarray, crossing: bool, block: int, cosine: float, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+def block_shares(size: int, blocks: int, cosine: float) -> np.ndarray:
+    """The part of the squared distance that each block may have, by its number of coordinates."""
+    return (2 - 2 * cosine) * np.diff(block_edges(size, blocks)) / size * (1 + 1e-9)
+
+
+def link_range(unit: np.ndarray, home: np.ndarray, part: np.ndarray, copies: np.ndarray, crossing: bool, block: int, cosine: float, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that belong to one block of one range: how many each vector has, and a group for each.
 
     Every pair is counted once over all ranges: in the first block that is
     within its share, where at least one of the two is at home.  With
     ``crossing``, only pairs from different parts count.
     """
-    edges = block_edges(x.shape[1], blocks)
-    shares = (2 - 2 * cosine) * np.diff(edges) / x.shape[1] * (1 + 1e-9)
-    mine = slice(edges[block], edges[block + 1])
-    low = x[:, mine].astype(np.float32)
-    square = (low * low).sum(axis=1)
+    size = unit.shape[1]
+    x, edges, shares = unit @ rotation(size), block_edges(size, blocks), block_shares(size, blocks, cosine)
+    low = x[:, edges[block] : edges[block + 1]].astype(np.float32)
+    half = (low * low).sum(axis=1, keepdims=True) / 2
+    ones = np.ones_like(half)
+    left, right = np.hstack([low, -half, ones]), np.hstack([low, ones, -half])  # their product is half the squared distance below zero
     counts, label = np.zeros(len(x), np.int64), np.arange(len(x))
     for first in range(0, len(x), ROWS_PER_STEP):
         a = slice(first, first + ROWS_PER_STEP)
-        near = square[a, None] + square[None, first:] - 2 * low[a] @ low[first:].T <= shares[block] + 1e-5
-        i, j = np.nonzero(near)
+        near = left[a] @ right[first:].T >= -(shares[block] + 1e-5) / 2
+        i, j = np.divmod(np.flatnonzero(near), near.shape[1])
         i, j = i + first, j + first
         keep = (i < j) & (home[i] | home[j])
         if crossing:
@@ -66,7 +71,7 @@ def link_range(x: np.ndarray, home: np.ndarray, part: np.ndarray, copies: np.nda
         i, j = i[keep], j[keep]
         for at in range(0, len(i), 100_000):
             p, q = i[at : at + 100_000], j[at : at + 100_000]
-            exact = np.einsum("ij,ij->i", x[p], x[q]) >= cosine
+            exact = np.einsum("ij,ij->i", unit[p], unit[q]) >= cosine
             p, q = p[exact], q[exact]
             gaps = np.add.reduceat((x[p] - x[q]) ** 2, edges[:-1], axis=1) if len(p) else np.zeros((0, len(shares)))
             own = np.argmax(gaps <= shares, axis=1) == block
@@ -96,16 +101,16 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
     distinct = rows.where(usable).groupBy("vector").agg(F.min("key").alias("head"), F.count("vector").alias("copies"))
     distinct = stored(distinct.withColumn("size", F.size("vector")), "distinct-vectors")
-    reach = float(np.sqrt((2 - 2 * cosine) / blocks)) * 1.01 + 1e-6
-    width = 2 * reach
 
     def deal(batches):
         for batch in batches:
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
                 chosen = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                x, edges = rotated(chosen.column("vector"), int(size)), block_edges(int(size), blocks)
-                for block, at in enumerate(edges[:-1]):
+                x = unit_vectors(chosen.column("vector"), int(size)) @ rotation(int(size))
+                reaches = np.sqrt(block_shares(int(size), blocks, cosine)) * 1.01 + 1e-6
+                for block, (at, reach) in enumerate(zip(block_edges(int(size), blocks), reaches)):
+                    width = 2 * reach
                     cell = np.floor(x[:, at] / width).astype(np.int64)
                     visits = np.flatnonzero((cell + 1) * width - x[:, at] <= reach)
                     for members, step in ((np.arange(len(x)), 0), (visits, 1)):
@@ -124,7 +129,7 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
     def search(table: pa.Table) -> pa.Table:
         heads, table = table.column("head").to_numpy(), table.combine_chunks()
-        x = rotated(table.column("vector").chunk(0), table.column("size")[0].as_py())
+        x = unit_vectors(table.column("vector").chunk(0), table.column("size")[0].as_py())
         numbers = [table.column(c).to_numpy() for c in ("home", "part", "copies")]
         pair = table.column("pair")[0].as_py()
         counts, label = link_range(x, *numbers, pair["p"] != pair["q"], table.column("block")[0].as_py(), cosine, blocks)

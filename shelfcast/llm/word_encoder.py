@@ -45,9 +45,14 @@ class WordEncoder(dict):
         """Ids of a normalised word that has only letters."""
         return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word)])
 
+    def _ends_in_letter(self, word: bytes) -> bool:
+        """Whether a word still ends in a letter or number once it is normalised; some letters turn into two characters."""
+        text = word.decode("utf-8", "replace")
+        return (text if word.isascii() else self.normalizer.normalize_str(text))[-1:].isalnum()
+
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(TRAILING)
-        if core and core != word and core.decode("utf-8", "replace")[-1].isalnum():  # marks after a letter are words of their own
+        if core and core != word and self._ends_in_letter(core):  # marks after a letter are words of their own
             ids = self[core.lower() if core.isalpha() else core] + self[word[len(core):]]
         elif word.isalpha():  # plain letters need neither normalising nor splitting
             ids = self._plain_ids(word.lower().decode())

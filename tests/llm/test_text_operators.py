@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -280,3 +281,59 @@ def test_short_parts_of_an_article_are_kept(holder):
     assert page_text.main_text(page).split("\n") == ["Heading", long, long, long, "Short.", "One", "Two", "Quote"]
     page = f"<body><div><article>{parts}</article></div><div><article><p>Reply.</p></article></div></body>"
     assert page_text.main_text(page).split("\n")[-2:] == ["Quote", "Reply."]
+
+
+def test_parts_with_unlucky_names_stay_in_an_article():
+    """Names that only contain a word such as share, related or social are no reason to leave article text out."""
+    parts = "<h2 id='related-work'>Work</h2><section id='share-prices'><p>Prices rose.</p></section><p class='social-science'>Science.</p><h3 class=comments>Remarks</h3>"
+    page = f"<body><article><p>First.</p>{parts}<div class='share'>Post this</div></article></body>"
+    assert page_text.main_text(page) == "First.\nWork\nPrices rose.\nScience.\nRemarks"
+
+
+def test_density_finds_the_text_of_pages_without_an_article():
+    """Made-up page: a slogan and a copyright line beside the container of the text."""
+    text = "".join(f"<p>Sentence {i} of a text that is long enough to stand out from the rest.</p>" for i in range(9))
+    page = f"<body><div><b>We</b> <i>sell</i> <u>more</u></div><div><h1>Title</h1>{text}<p>Short.</p></div><div><i>(c)</i> <b>Shop</b></div></body>"
+    lines = page_text.main_text(page).split("\n")
+    assert lines[0] == "Title" and lines[-1] == "Short." and len(lines) == 11
+
+
+@pytest.mark.parametrize("page", ["<div>" * 30_000 + "deep", "<a " * 200_000, "</p>" * 100_000, "<p>" + "<b>" * 30_000 + "deep"])
+def test_broken_pages_take_little_time(page):
+    start = time.perf_counter()
+    page_text.main_text(page)
+    assert time.perf_counter() - start < 10
+
+
+def test_marks_after_letters_that_change_when_lower_cased():
+    """A capital I with a dot becomes two characters, and the mark after it joins the second."""
+    path = tokenizer_path("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), word_encoder(path)
+    for text in ("BELED\u0130YES\u0130.", "\u0130!", "x\u0307, y.", "caf\u00e9."):
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_texts_under_repeated_and_null_keys_are_linked(spark):
+    """Made-up texts: key 7 stands for two texts of different groups, and one text without a key links 20 and 21."""
+    words = [f"w{i}" for i in range(200)]
+    def text(a, b, start=0):
+        return " ".join([*words[start:start + 60], f"x{a}", *words[start + 60:start + 100], f"y{b}"])
+    rows = [(5, text(0, 0)), (7, text(0, 1)), (7, text(2, 2, 100)), (8, text(2, 3, 100)), (None, None), (9, "alone")]
+    for parts in (1, 6):
+        found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        groups = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found)
+        assert groups == [(0, 0), (5, 5), (7, 5), (7, 7), (8, 7), (9, 9)]
+    near = [(None, text(0, 0)), (20, text(0, 1)), (21, text(4, 0))]
+    found = shingle_join.near_duplicates(spark.createDataFrame(near, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {20}
+
+
+@pytest.mark.parametrize("size", [2, 3, 5, 6])
+def test_vectors_of_any_length_are_linked(spark, size):
+    draw = np.random.default_rng(size)
+    x = draw.normal(size=(400, size))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = {r["vec_id"]: r["n_links"] for r in vector_join.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert [found[i] for i in range(400)] == links.tolist()
