@@ -7,7 +7,7 @@ result into sequences.  Each stage works on all that the one before it kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import read_table, stored
@@ -19,20 +19,28 @@ from shelfcast.llm.shingle_join import near_duplicates
 from shelfcast.llm.word_encoder import tokenizer_path
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that they clash with none that a stage adds."""
+    return F.struct(*docs.columns).alias("row")
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep texts in a known language."""
-    return identify(docs, "text", "lang", "source").where("kept").select(docs.columns)
+    return identify(docs.select(whole_row(docs), "text", "lang", "source"), "text", "lang", "source").where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the text with the least id of each group of near duplicates, once.
 
-    Repeated rows are kept once.  Rows without an id are in no group and stay.
+    Repeated rows are kept once, and texts under a repeated id count one by one.
+    Rows without an id are in no group and stay.
     """
-    others = near_duplicates(docs.where("doc_id is not null")).where("component_id < doc_id").select("doc_id")
-    kept = docs.join(stored(others.distinct(), "near-duplicates"), "doc_id", "left_anti")
-    same = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
-    return kept.withColumn("same", same).dropDuplicates(["doc_id", "same"]).select(docs.columns)
+    rows = docs.select(whole_row(docs), F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key"), "text")
+    near = near_duplicates(rows.where("key.doc_id is not null"), "key").where("component_id < key")
+    others = stored(near.select(F.col("key").alias("other")).distinct(), "near-duplicates")
+    kept = rows.drop("text").join(others, F.col("key") == F.col("other"), "left_anti")
+    same = F.when(F.col("key.doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("same", same).dropDuplicates(["key", "same"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +50,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out texts, so that each source has its share of words."""
-    mixed = mix(docs.withColumn("size", word_count()))
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = mix(docs.select(whole_row(docs), "doc_id", "source", word_count().alias("size")))
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
