@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from shelfcast.sources.tables import table_path
 #: A word is a run of characters other than blank, tab, newline, vertical tab, form feed and return.
 SPACES = " \t\n\x0b\x0c\r"
 ROWS_PER_BLOCK = 10_000
+#: Bytes that a task gathers before it writes them to an intermediate table.
+ROW_GROUP = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,10 +35,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     used, and has a known size, by which Spark decides whether to broadcast it.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@lru_cache(maxsize=1)
+def worker_table[T](make: Callable[[str], T], path: str) -> T:
+    """``make(path)``, kept for a worker's later tasks.
+
+    A worker holds one such table at a time.  Tasks that need none, but much
+    memory, call ``worker_table.cache_clear()`` first.
+    """
+    return make(path)
+
+
 def split_words(text: Column) -> Column:
     solid = F.btrim(text, F.lit(SPACES))
     return F.when(solid == "", F.array().cast("array<string>")).otherwise(F.split(solid, "[ \t-\r]+"))

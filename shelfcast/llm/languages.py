@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, stored
+from shelfcast.llm.common import read_table, stored, worker_table
 
 #: Most labelled texts of each language from which its model is fitted.
 SAMPLE = 300
@@ -83,6 +83,7 @@ def identify(df: DataFrame, text: str, declared: str, host: str, trust: float =
 
     @F.pandas_udf("array<double>")
     def likelihoods(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        worker_table.cache_clear()
         table = shared.value
         for texts in batches:
             yield texts.map(lambda t: TEMPER * table[:, _cells(t or "")].sum(axis=1, dtype=float))

@@ -89,13 +89,14 @@ def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tupl
     Rows are drawn by a hash of all their simple columns, so that reruns agree
     and equal rows may be taken differently often.  A null or zero size takes
     no room; a null source is a source of its own.  Columns named like a result
-    are replaced.
+    are replaced, others pass through.
     """
-    added = ("source_size", "target", "copies")
-    df = df.drop(*added)
-    simple = [c for c, kind in df.dtypes if kind in ("bigint", "int", "string")]
-    df = df.withColumns({"amount": F.coalesce(F.col(size), F.lit(0)).cast("long"), "rank": unit_hash(F.lit(seed), *simple), "tie": F.xxhash64(*simple)})
-    drawn = stored(df.select(F.col(source).alias("source"), "amount", "rank", "tie"), "drawing-order")
+    added = ["source_size", "target", "copies"]
+    simple = [c for c, kind in df.dtypes if kind in ("bigint", "int", "string") and c not in added]
+    row = F.struct(*[c for c in df.columns if c not in added]).alias("row")
+    rank, tie = unit_hash(F.lit(seed), *simple).alias("rank"), F.xxhash64(*simple).alias("tie")
+    df = df.select(row, F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("amount"), rank, tie)
+    drawn = stored(df.drop("row"), "drawing-order")
     targets = source_targets(stored(drawn.groupBy("source").agg(F.sum("amount").alias("source_size")), "source-sizes"))
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumnRenamed("source", "of_source").withColumn("certain", F.floor(wanted))
@@ -104,12 +105,11 @@ def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tupl
     places = stored(places.select("source", F.col("before").alias("place"), "amount"), "document-places")
     steps = fill_rooms(places, targets.select("of_source", "source_size", "room")).withColumnRenamed("of_source", "filled")
     targets = stored(targets.join(steps, F.col("of_source").eqNullSafe(F.col("filled")), "left").drop("filled"), "source-steps")
-    df = df.join(targets, F.col(source).eqNullSafe(F.col("of_source"))).drop("of_source")
-    df = running_total(df, [source], "rank", ["rank", "tie"], "amount")
+    df = df.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    df = running_total(df, ["source"], "rank", ["rank", "tie"], "amount")
     fits = F.exists("steps", lambda s: (F.col("before") >= s["start"]) & (F.col("before") < s["stop"]) & (F.col("amount") <= s["most"]))
     fits = F.when(F.col("amount") > 0, F.coalesce(fits, F.lit(False))).otherwise((F.col("room") > 0) | (F.col("source_size") == 0))
-    df = df.withColumn("copies", F.col("certain") + fits.cast("long"))
-    return df.drop("certain", "room", "steps", "rank", "tie", "amount", "block", "block_total", "blocks_before", "before")
+    return df.select("row.*", "source_size", "target", (F.col("certain") + fits.cast("long")).alias("copies"))
 
 
 def word_count(text: str = "text"):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.common import read_table
+from shelfcast.llm.common import read_table, worker_table
 from shelfcast.llm.word_encoder import byte_letters, tokenizer_path
 
 #: White space as the tokenizer sees it, which differs from Python's.
@@ -133,9 +132,8 @@ class PrefixCounter(dict):
         return np.concatenate([*found, before + self._plain(tail)])
 
 
-@lru_cache(maxsize=1)
 def prefix_counter(path: str) -> PrefixCounter:
-    return PrefixCounter(path)
+    return worker_table(PrefixCounter, path)
 
 
 def add_prefix_tokens(df: DataFrame, key: str, tokenizer: str, text: str = "text") -> DataFrame:

@@ -7,11 +7,12 @@ the ids of a text are the ids of its words in turn.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from shelfcast.llm.common import worker_table
+
 #: The id 1 ends every document.
 END = (1).to_bytes(4, "little")
 #: Words that one worker remembers; beyond this it starts anew.
@@ -73,6 +74,5 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, (text or b"").split())) + END
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+    return worker_table(WordEncoder, path)
