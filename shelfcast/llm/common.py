@@ -15,11 +15,21 @@ from shelfcast.sources.tables import table_path
 #: A word is a run of characters other than blank, tab, newline, vertical tab, form feed and return.
 SPACES = " \t\n\x0b\x0c\r"
 ROWS_PER_BLOCK = 10_000
+#: Rows that Spark hands to Python at a time.  Texts can be long, so many of them need much memory in both processes.
+ROWS_PER_BATCH = 1_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Bytes that a task gathers before it writes them to an intermediate table.
 ROW_GROUP = 16 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batches for Python to ROWS_PER_BATCH, unless they are smaller."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= ROWS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, str(ROWS_PER_BATCH))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -34,6 +44,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The result survives lost executors, is computed once however often it is
     used, and has a known size, by which Spark decides whether to broadcast it.
     """
+    bound_batches(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, stored, worker_table
+from shelfcast.llm.common import bound_batches, read_table, stored, worker_table
 
 #: Most labelled texts of each language from which its model is fitted.
 SAMPLE = 300
@@ -76,6 +76,7 @@ def identify(df: DataFrame, text: str, declared: str, host: str, trust: float =
     letters is in no language (``und``) and, like one of which no language has
     half the probability, is not kept.  Columns named like a result are replaced.
     """
+    bound_batches(df.sparkSession)
     df = df.drop("language", "confidence", "kept")
     model = fit_text_model(df.select(F.col(text).alias("text"), F.col(declared).alias("declared")))
     shared = df.sparkSession.sparkContext.broadcast(model.table)

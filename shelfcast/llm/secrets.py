@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, stored
+from shelfcast.llm.common import bound_batches, read_table, stored
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 NAMES = ("password", "passwd", "secret", "token", "api")
@@ -172,6 +172,7 @@ def mask_text(text: str | None, formats: FormatAutomaton, mask: str) -> str | No
 
 def redact(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``.  Null and clean texts stay as they are."""
+    bound_batches(df.sparkSession)
     formats = learn_formats(with_spans(df.select(text), text))
 
     @F.pandas_udf("string")
