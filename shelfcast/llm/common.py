@@ -51,7 +51,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def worker_table[T](make: Callable[[str], T], path: str) -> T:
+def worker_table(make: Callable[[str], object], path: str):
     """``make(path)``, kept for a worker's later tasks.
 
     A worker holds one such table at a time.  Tasks that need none, but much
