@@ -29,7 +29,7 @@ CHUNK = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 BLANK_RUN = re.compile(f"[{BLANKS}]*")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + BLANKS + r"\p{L}\p{N}]+|[" + BLANKS + "]")
 #: Chunks and pairs of tokens that one worker remembers; beyond this it starts anew.
-MOST_KNOWN = 400_000
+MOST_KNOWN = 1_000_000
 VALUES_PER_BATCH = 4_000_000
 
 
