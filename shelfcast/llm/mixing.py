@@ -1,9 +1,10 @@
-"""Mix sources to target weights by drawing documents in random order.
+"""Mix sources to target weights by Pareto order sampling.
 
-A source's target, divided by its size, is the number of times each of its
-documents is wanted.  The whole part is taken for certain.  For the rest, all
-documents of a source have the same chance: they are taken in the order of a
-random number, as long as they fit, until the target is reached.
+A source's target, divided by its size, is the number of times its documents are
+wanted on average.  The whole part is taken for certain.  For the rest, longer
+documents have a higher chance than short ones.  Documents are ranked by random
+odds divided by the odds of their chance, and taken in this order, as long as
+they fit, until the target is reached.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import ROWS_PER_BLOCK, read_table, running_total, stored, unit_hash
@@ -19,6 +20,8 @@ from shelfcast.operators.series import ordered_positions
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
+#: Size at which a document has half of the lead that a very long one has.
+HALF_LENGTH = 100
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -31,7 +34,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, mos
     named = sources.withColumn("unnamed", F.col("source").isNull())
     ranked = ordered_positions(named, ["unnamed", "source"], "place")
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("place") % len(weights) + 1).cast("int"))
-    ranked = stored(ranked.select("source", "source_size", weight.alias("weight")), "source-weights")
+    ranked = stored(ranked.withColumn("weight", weight).drop("unnamed", "place"), "source-weights")
     full, share, capped = F.lit(float(most)) * F.col("source_size"), 0.0, -1
     total = ranked.agg(F.sum("source_size")).first()[0] or 0
     while True:
@@ -43,6 +46,25 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, mos
         capped = sums[0]
 
 
+def length_score() -> Column:
+    """From 0 for an empty document to 0.5 for a very long one."""
+    return F.col("amount") / (2.0 * (F.col("amount") + HALF_LENGTH))
+
+
+def pareto_rank() -> Column:
+    """Random odds over the odds of a document's chance of one more copy, brought into 0 to 1.
+
+    The chance is ``part * (1 + (1 - part) * lead)``, where ``lead`` is the
+    document's score less the usual one, so that it is ``part`` on average over a
+    source's words.  Its odds are taken relative to those of ``part``.  That
+    changes no order within a source, and keeps ranks spread evenly when ``part``
+    is near 0 or 1.
+    """
+    lead = length_score() - F.col("usual_score")
+    odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("part") * lead) / (1 + (1 - F.col("part")) * lead)
+    return odds / (1 + odds)
+
+
 def fill_in_order(rows: pd.DataFrame) -> pd.DataFrame:
     """All further steps of one source, whose ``rows`` fit in one task."""
     rows = rows.sort_values("place")
@@ -86,26 +108,30 @@ def fill_rooms(places: DataFrame, rooms: DataFrame) -> DataFrame:
 def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` (times the mix takes the row).
 
-    Rows are drawn by a hash of all their simple columns, so that reruns agree
-    and equal rows may be taken differently often.  A null or zero size takes
+    Random numbers are hashes of all simple columns of a row, so that reruns
+    agree and equal rows may be taken differently often.  A null or zero size takes
     no room; a null source is a source of its own.  Columns named like a result
     are replaced, others pass through.
     """
     added = ["source_size", "target", "copies"]
     simple = [c for c, kind in df.dtypes if kind in ("bigint", "int", "string") and c not in added]
     row = F.struct(*[c for c in df.columns if c not in added]).alias("row")
-    rank, tie = unit_hash(F.lit(seed), *simple).alias("rank"), F.xxhash64(*simple).alias("tie")
-    df = df.select(row, F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("amount"), rank, tie)
+    draw, tie = unit_hash(F.lit(seed), *simple).alias("draw"), F.xxhash64(*simple).alias("tie")
+    df = df.select(row, F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("amount"), draw, tie)
     drawn = stored(df.drop("row"), "drawing-order")
-    targets = source_targets(stored(drawn.groupBy("source").agg(F.sum("amount").alias("source_size")), "source-sizes"))
+    usual = F.coalesce(F.try_divide(F.sum(F.col("amount") * length_score()), F.sum("amount")), F.lit(0.0))
+    sizes = drawn.groupBy("source").agg(F.sum("amount").alias("source_size"), usual.alias("usual_score"))
+    targets = source_targets(stored(sizes, "source-sizes")).withColumnRenamed("source", "of_source")
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.withColumnRenamed("source", "of_source").withColumn("certain", F.floor(wanted))
+    targets = targets.withColumn("certain", F.floor(wanted)).withColumn("part", wanted - F.col("certain"))
     targets = stored(targets.withColumn("room", F.col("target") - F.col("certain") * F.col("source_size")), "source-targets")
-    places = running_total(drawn, ["source"], "rank", ["rank", "tie"], "amount").where("amount > 0")
+    of_source = F.col("source").eqNullSafe(F.col("of_source"))
+    ranked = drawn.join(targets, of_source).withColumn("rank", pareto_rank()).select("source", "amount", "rank", "tie")
+    places = running_total(ranked, ["source"], "rank", ["rank", "tie"], "amount").where("amount > 0")
     places = stored(places.select("source", F.col("before").alias("place"), "amount"), "document-places")
     steps = fill_rooms(places, targets.select("of_source", "source_size", "room")).withColumnRenamed("of_source", "filled")
     targets = stored(targets.join(steps, F.col("of_source").eqNullSafe(F.col("filled")), "left").drop("filled"), "source-steps")
-    df = df.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    df = df.join(targets, of_source).drop("of_source").withColumn("rank", pareto_rank())
     df = running_total(df, ["source"], "rank", ["rank", "tie"], "amount")
     fits = F.exists("steps", lambda s: (F.col("before") >= s["start"]) & (F.col("before") < s["stop"]) & (F.col("amount") <= s["most"]))
     fits = F.when(F.col("amount") > 0, F.coalesce(fits, F.lit(False))).otherwise((F.col("room") > 0) | (F.col("source_size") == 0))

@@ -140,6 +140,20 @@ def test_mix_fills_the_room_of_long_documents(spark, monkeypatch):
         assert 0 <= gap < source[source["copies"] == source["copies"].min()]["size"].min()
 
 
+def test_longer_documents_have_the_stated_higher_chance(spark):
+    """Half of source a's words are wanted once more; its documents have 10 or 1,000 words."""
+    rows = [(i, "a", 1000 if i % 101 == 0 else 10) for i in range(20_200)] + [(-1, "b", 1_000_000)]
+    taken = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).where("source = 'a'").toPandas()
+    wanted = taken["target"].iloc[0] / taken["source_size"].iloc[0]
+    part, scores = wanted % 1, {size: size / (2 * (size + mixing.HALF_LENGTH)) for size in (10, 1000)}
+    words = taken.groupby("size")["size"].sum()
+    usual = sum(scores[n] * words[n] for n in scores) / words.sum()
+    for size, copies in taken.groupby("size")["copies"]:
+        chance = part * (1 + (1 - part) * (scores[size] - usual))
+        assert abs(copies.mean() - wanted // 1 - chance) < 4 * (chance * (1 - chance) / len(copies)) ** 0.5 + 0.01
+    assert taken[taken["size"] == 1000]["copies"].mean() > taken[taken["size"] == 10]["copies"].mean()
+
+
 def jaccard_groups(texts):
     sets = []
     for text in texts:
