@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "union_sales_batches": preparation.union_sales_batches,
     "validate_sales_keys": preparation.validate_sales_keys,
     "validate_forecast_requests": preparation.validate_forecast_requests,
+    "reconcile_planner_upload": preparation.reconcile_planner_upload,
     # deliveries
     "load_csv_deliveries": deliveries.load_csv_deliveries,
     "current_sales_snapshot": deliveries.current_sales_snapshot,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "approx_error_medians": baselines.approx_error_medians,
     "first_test_pairs": baselines.first_test_pairs,
     "croston_forecast_all_series": baselines.croston_forecast_all_series,
+    "choose_series_forecast": baselines.choose_series_forecast,
     # features
     "calendar_features": features.calendar_features,
     "lag_features": features.lag_features,
@@ -73,10 +75,12 @@ JOBS: dict[str, Job] = {
     "assign_cv_folds": features.assign_cv_folds,
     "forecast_window_rows": features.forecast_window_rows,
     "oil_price_features": features.oil_price_features,
+    "promo_share_features": features.promo_share_features,
     # forecasting
     "store_total_series": forecasting.store_total_series,
     "store_family_series": forecasting.store_family_series,
     "eligible_items": forecasting.eligible_items,
+    "forecast_series_gaps": forecasting.forecast_series_gaps,
     "backtest_all_levels_lag7": forecasting.backtest_all_levels_lag7,
     "backtest_requests_lag7": forecasting.backtest_requests_lag7,
     "forecast_summary_per_request": forecasting.forecast_summary_per_request,

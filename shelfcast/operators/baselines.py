@@ -70,14 +70,15 @@ def weekday_mean_forecast(
 
 
 def demand_days(df: DataFrame, keys: Sequence[str] = ("store_nbr", "item_nbr"), value: str = "unit_sales", date: str = "date") -> DataFrame:
-    """One row per series with ``days``: date and total of every day with sales above 0, in order.
+    """One row per series with ``first_date``, that of its first row, and ``days``: date and total of every day with sales above 0, in order.
 
     Returns count as 0 and nulls are ignored.  The days of a series are bounded
     by the calendar, and one shuffle by series serves both groupings.
     """
     totals = df.repartition(*keys).groupBy(*keys, date).agg(F.sum(clip_returns(value)).alias("total"))
     one = F.struct(F.col(date).alias("date"), "total")
-    return totals.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col("total") > 0, one))).alias("days"))
+    sold = F.sort_array(F.collect_list(F.when(F.col("total") > 0, one)))
+    return totals.groupBy(*keys).agg(F.min(date).alias("first_date"), sold.alias("days"))
 
 
 def croston(days: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -101,7 +102,7 @@ def croston(days: DataFrame, smoothing: float = 0.1) -> DataFrame:
 
     folded = days.withColumn("_state", F.aggregate(F.slice("days", 2, F.greatest(F.size("days"), F.lit(1))), first, step))
     return folded.select(
-        *[c for c in days.columns if c != "days"],
+        *[c for c in days.columns if c not in ("first_date", "days")],
         F.size("days").cast("long").alias("n_demand_days"),
         F.col("_state.size").alias("demand_size"),
         F.col("_state.interval").alias("demand_interval"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_features as add_calendar
 from shelfcast.functions.calendar import is_weekend, weekday
+from shelfcast.functions.cleaning import false_if_null
 from shelfcast.operators import prepare
 from shelfcast.operators.asof import last_known
 from shelfcast.operators.series import (
@@ -21,6 +22,7 @@ from shelfcast.operators.series import (
     first_rows_from,
     make_sequences,
     ordered_positions,
+    recent_share,
     rolling_mean_expr,
 )
 from shelfcast.plans import datasets
@@ -218,3 +220,12 @@ def oil_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     days without a price carry the one before."""
     sales = datasets.ingested_sales(spark, data_dir).select("id", "date", "store_nbr", "item_nbr")
     return last_known(sales, Tables(spark, data_dir).oil(), "dcoilwtico", "oil_price")
+
+
+def promo_share_features(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How intensely the store promoted the row's product family in the week
+    before: the share of its rows that were on promotion."""
+    sales = datasets.ingested_sales(spark, data_dir).select("id", "date", "store_nbr", "item_nbr", "onpromotion")
+    sales = prepare.attach_items(sales, Tables(spark, data_dir).products(), ["family"])
+    shares = recent_share(sales, ["store_nbr", "family"], false_if_null("onpromotion"), "promo_share_7", days)
+    return shares.select("id", "date", "store_nbr", "family", "promo_share_7")

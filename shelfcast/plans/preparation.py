@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.functions.cleaning import nan_to_null
 from shelfcast.functions.dates import parse_iso_day
 from shelfcast.operators import prepare
 from shelfcast.operators.broadcast import sized_broadcast
@@ -131,6 +132,30 @@ def union_sales_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_sources(sales: DataFrame, upload: DataFrame) -> DataFrame:
+    """Whether both tables hold the same set of distinct sales for each date, store and item.
+
+    Rows are counted per value first, so repeated rows cost nothing and no set
+    is gathered: the sets are equal if every value occurs on both sides.
+    """
+    keys = ["date", "store_nbr", "item_nbr"]
+    amount = nan_to_null("unit_sales").alias("amount")
+    sides = [df.select(*keys, amount, F.lit(sold).alias("sold")) for df, sold in ((sales, True), (upload, False))]
+    values = sides[0].unionByName(sides[1]).groupBy(*keys, "amount").agg(
+        F.count_if("sold").alias("n_sales"), F.count_if(~F.col("sold")).alias("n_upload")
+    )
+    shared = F.bool_and((F.col("n_sales") > 0) & (F.col("n_upload") > 0)).alias("shared")
+    found = values.groupBy(*keys).agg(F.sum("n_sales").alias("n_sales"), F.sum("n_upload").alias("n_upload"), shared)
+    status = F.when(F.col("n_upload") == 0, "only_sales").when(F.col("n_sales") == 0, "only_upload")
+    return found.select(*keys, "n_sales", "n_upload", status.when(F.col("shared"), "equal").otherwise("different").alias("status"))
+
+
+def reconcile_planner_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, additional and changed sales of the planner upload against the
+    prepared quarter, to be looked at before the two are combined."""
+    return compare_sources(datasets.prepared_quarter(spark, data_dir), ingest_german_upload(spark, data_dir))
+
+
 def validate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, item and day keys delivered under more than one id."""
     sales = datasets.ingested_sales(spark, data_dir)

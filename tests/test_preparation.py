@@ -102,3 +102,17 @@ def test_quality_report_lists_weekdays_without_sales(spark):
     schema = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean, family string"
     report = exploration.quality_report(spark.createDataFrame([row], schema)).where("section = 'weekday'")
     assert {r["name"]: r["value"] for r in report.collect()} == {str(d): 2.5 if d == 2 else 0.0 for d in range(7)}
+
+
+def test_upload_is_compared_by_distinct_values(spark):
+    """Made-up sales and upload rows: a correction repeated, one left out, unknown values, and rows on one side only."""
+    schema = "date date, store_nbr long, item_nbr long, unit_sales double"
+    day, nan = dt.date(2014, 1, 5), float("nan")
+    sales = [(1, 5.0), (1, 7.0), (2, 5.0), (2, 7.0), (3, None), (4, None), (5, 1.0), (7, -0.0)]
+    upload = [(1, 7.0), (1, 5.0), (1, 5.0), (2, 7.0), (3, nan), (4, 0.0), (6, 1.0), (6, 1.0), (7, 0.0)]
+    frames = [spark.createDataFrame([(day, 1, *r) for r in rows], schema) for rows in (sales, upload)]
+    found = {r["item_nbr"]: tuple(r)[3:] for r in preparation.compare_sources(*frames).collect()}
+    assert found == {
+        1: (2, 3, "equal"), 2: (2, 1, "different"), 3: (1, 1, "equal"), 4: (1, 1, "different"),
+        5: (1, 0, "only_sales"), 6: (0, 2, "only_upload"), 7: (1, 1, "equal"),
+    }
