@@ -96,6 +96,8 @@ JOBS: dict[str, Job] = {
     "forecast_next_days": outlook.forecast_next_days,
     "rank_forecast_models": model_reports.rank_forecast_models,
     "monitor_model_error": model_reports.monitor_model_error,
+    "compare_forecast_levels": model_reports.compare_forecast_levels,
+    "measure_model_improvements": model_reports.measure_model_improvements,
     # sequence models
     "family_sequence_forecast": sequences.family_sequence_forecast,
     "sequence_forecast_all_series": sequences.sequence_forecast_all_series,
