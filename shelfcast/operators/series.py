@@ -176,7 +176,8 @@ def autocorrelation(
 
     With z_t = x_t - mean(x): acf_k = sum_{t>k} z_t z_{t-k} / sum z_t^2
     (0 when k >= n, null when every z is 0), and the Bartlett band is
-    z_crit * sqrt((1 + 2 sum_{j<k} acf_j^2) / n) for k >= 1, 0 at lag 0.
+    z_crit * sqrt((1 + 2 sum_{j<k} acf_j^2) / n) for k >= 1, 0 at lag 0.  A
+    constant series has a band up to lag 1, which needs no earlier acf.
     The lagged products are built with window lags in one projection and
     exploded in a second, then summed per (series, lag).
     """
@@ -210,7 +211,7 @@ def autocorrelation(
         lag_order.rowsBetween(Window.unboundedPreceding, -1)
     )
     band = F.when(F.col("lag") == 0, F.lit(0.0)).otherwise(
-        F.when(F.col("acf").isNotNull(), F.lit(z_crit) * F.sqrt((F.lit(1.0) + F.lit(2.0) * F.coalesce(prior, F.lit(0.0))) / F.col("n")))
+        F.when((F.col("lag") == 1) | F.col("acf").isNotNull(), F.lit(z_crit) * F.sqrt((F.lit(1.0) + F.lit(2.0) * F.coalesce(prior, F.lit(0.0))) / F.col("n")))
     )
     return acf.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"), F.col("n").cast("long").alias("n"))
 

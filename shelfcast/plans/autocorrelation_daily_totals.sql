@@ -13,6 +13,6 @@ num AS (
 )
 SELECT lag, acf,
        CASE WHEN lag = 0 THEN 0.0
-            WHEN acf IS NOT NULL THEN 1.959964 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf END)
+            WHEN lag = 1 OR acf IS NOT NULL THEN 1.959964 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf END)
                  OVER (ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END AS band
 FROM acf

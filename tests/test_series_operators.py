@@ -79,6 +79,7 @@ def test_autocorrelation_constant_series_is_null(spark):
     rows = [(dt.date(2014, 1, i + 1), 3.0) for i in range(5)]
     out = autocorrelation(spark.createDataFrame(rows, "date date, x double"), [], ["date"], "x", 3).collect()
     assert all(r["acf"] is None for r in out)
+    assert [r["band"] and round(r["band"], 6) for r in sorted(out, key=lambda r: r["lag"])] == [0.0, 0.876523, None, None]
 
 
 def test_difference_drops_first_row(spark):
