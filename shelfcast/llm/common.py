@@ -74,13 +74,15 @@ def running_total(df: DataFrame, group: list[str], position: str, order: list[st
     """Add ``before``: the sum of ``amount`` over earlier rows of the same group.
 
     ``position`` lies in [0, 1) and rises with ``order``.  Every group is cut
-    into blocks of ``position``, so that a group of any size spreads over many
-    tasks; a block starts from the total of the blocks before it.
+    into blocks of ``position`` by its own number of rows, so that a group of any
+    size spreads over many tasks and small groups have one block; a block starts
+    from the total of the blocks before it.
     """
-    blocks = max(1, df.count() // ROWS_PER_BLOCK)
-    df = df.withColumn("block", F.floor(F.col(position) * blocks).cast("long"))
     keys = [*group, "block"]
     named = {k: f"of_{k}" for k in keys}
+    blocks = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_BLOCK).alias("blocks")).withColumnsRenamed(named)
+    df = df.join(stored(blocks, "group-blocks"), [F.col(k).eqNullSafe(F.col(named[k])) for k in group])
+    df = df.withColumn("block", F.floor(F.col(position) * F.col("blocks")).cast("long")).drop("blocks", *[named[k] for k in group])
     earlier = Window.partitionBy(*[named[k] for k in group]).orderBy("of_block").rowsBetween(Window.unboundedPreceding, -1)
     sums = df.groupBy(*keys).agg(F.sum(amount).alias("block_total")).withColumnsRenamed(named)
     sums = stored(sums.withColumn("blocks_before", F.coalesce(F.sum("block_total").over(earlier), F.lit(0))), "block-totals")
