@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import ROWS_PER_BLOCK, read_table, running_total, stored, unit_hash
@@ -105,6 +105,24 @@ def fill_rooms(places: DataFrame, rooms: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, steps).groupBy("of_source").agg(F.collect_list(F.struct("start", "stop", "most")).alias("steps"))
 
 
+def steps_by_rank(steps: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Say where steps begin and end by the rank of the documents there, so that whole rows need no running total.
+
+    Returns (filled, steps), and the groups of equal rows of which only the first
+    ``fitting`` ones are taken, as (split_source, split_key, fitting).
+    """
+    steps = stored(steps.select("of_source", F.explode("steps").alias("step")).select("of_source", "step.*"), "steps")
+    bounds = steps.select("of_source", F.explode(F.array("start", "stop")).alias("bound")).distinct()
+    at_bound = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("place") == F.col("bound"))
+    bounds = stored(places.join(bounds, at_bound).select(F.col("source").alias("split_source"), F.col("key").alias("split_key"), "bound"), "step-bounds")
+    earlier = F.col("source").eqNullSafe(F.col("split_source")) & (F.col("key") == F.col("split_key")) & (F.col("place") < F.col("bound"))
+    split = stored(places.join(bounds, earlier).groupBy("split_source", "split_key").agg(F.count("place").alias("fitting")), "split-groups")
+    for place, name in (("start", "first"), ("stop", "end")):
+        bound = F.col("of_source").eqNullSafe(F.col("split_source")) & (F.col(place) == F.col("bound")) & (F.lit(place == "stop") | (F.col("bound") > 0))
+        steps = steps.join(bounds, bound, "left").withColumn(name, F.col("split_key")).drop(*bounds.columns)
+    return steps.groupBy(F.col("of_source").alias("filled")).agg(F.collect_list(F.struct("first", "end", "most")).alias("steps")), split
+
+
 def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tuple[float, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` (times the mix takes the row).
 
@@ -128,14 +146,19 @@ def mix(df: DataFrame, source: str = "source", size: str = "size", weights: tupl
     of_source = F.col("source").eqNullSafe(F.col("of_source"))
     ranked = drawn.join(targets, of_source).withColumn("rank", pareto_rank()).select("source", "amount", "rank", "tie")
     places = running_total(ranked, ["source"], "rank", ["rank", "tie"], "amount").where("amount > 0")
-    places = stored(places.select("source", F.col("before").alias("place"), "amount"), "document-places")
-    steps = fill_rooms(places, targets.select("of_source", "source_size", "room")).withColumnRenamed("of_source", "filled")
+    places = stored(places.select("source", F.col("before").alias("place"), "amount", F.struct("rank", "tie").alias("key")), "document-places")
+    steps = fill_rooms(places.drop("key"), targets.select("of_source", "source_size", "room"))
+    steps, split = steps_by_rank(steps, places)
     targets = stored(targets.join(steps, F.col("of_source").eqNullSafe(F.col("filled")), "left").drop("filled"), "source-steps")
-    df = df.join(targets, of_source).drop("of_source").withColumn("rank", pareto_rank())
-    df = running_total(df, ["source"], "rank", ["rank", "tie"], "amount")
-    fits = F.exists("steps", lambda s: (F.col("before") >= s["start"]) & (F.col("before") < s["stop"]) & (F.col("amount") <= s["most"]))
-    fits = F.when(F.col("amount") > 0, F.coalesce(fits, F.lit(False))).otherwise((F.col("room") > 0) | (F.col("source_size") == 0))
-    return df.select("row.*", "source_size", "target", (F.col("certain") + fits.cast("long")).alias("copies"))
+    df = df.join(targets, of_source).drop("of_source").withColumn("rank", pareto_rank()).withColumn("key", F.struct("rank", "tie"))
+    begun, ended = lambda s: s["first"].isNull() | (F.col("key") >= s["first"]), lambda s: F.coalesce(F.col("key") >= s["end"], F.lit(False))
+    fits = F.coalesce(F.exists("steps", lambda s: begun(s) & ~ended(s) & (F.col("amount") <= s["most"])), F.lit(False))
+    fits = F.when(F.col("amount") > 0, fits).otherwise((F.col("room") > 0) | (F.col("source_size") == 0))
+    same = F.col("source").eqNullSafe(F.col("split_source")) & (F.col("key") == F.col("split_key"))
+    nth = F.row_number().over(Window.partitionBy("source", "key").orderBy("amount"))
+    whole = df.join(split, same, "left_anti").withColumn("fits", fits)
+    parted = df.join(split, same).withColumn("fits", nth <= F.col("fitting")).select(whole.columns)
+    return whole.union(parted).select("row.*", "source_size", "target", (F.col("certain") + F.col("fits").cast("long")).alias("copies"))
 
 
 def word_count(text: str = "text"):

@@ -140,6 +140,24 @@ def test_mix_fills_the_room_of_long_documents(spark, monkeypatch):
         assert 0 <= gap < source[source["copies"] == source["copies"].min()]["size"].min()
 
 
+def test_mix_takes_part_of_a_group_of_equal_rows(spark):
+    """Both sources consist of rows that can't be told apart, and one's target lies within them."""
+    rows = [(1, "a", 7)] * 3000 + [(2, "b", 9)] * 1500 + [(3, "a", 0)]
+    taken = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    assert len(taken) == len(rows)
+    for _, source in taken.groupby("source"):
+        assert 0 <= source["target"].iloc[0] - (source["copies"] * source["size"]).sum() < source["size"].max()
+
+
+def test_running_totals_over_groups_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_BLOCK", 50)
+    rows = [(None if i % 3 == 0 else i if i % 3 == 1 else 0, i / 3000, i) for i in range(3000)]
+    found = common.running_total(spark.createDataFrame(rows, "kind long, u double, n long"), ["kind"], "u", ["u"], "n").toPandas()
+    assert len(found) == 3000 and found.loc[found["kind"] > 0, "block"].eq(0).all()
+    for _, group in found.sort_values("u").groupby("kind", dropna=False):
+        assert (group["before"] == group["n"].cumsum() - group["n"]).all()
+
+
 def test_longer_documents_have_the_stated_higher_chance(spark):
     """Half of source a's words are wanted once more; its documents have 10 or 1,000 words."""
     rows = [(i, "a", 1000 if i % 101 == 0 else 10) for i in range(20_200)] + [(-1, "b", 1_000_000)]
