@@ -187,12 +187,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(kind: int) -> Column:
+    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and places of secrets in every document."""
     found = stored(with_spans(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "secret-spans")
     kept = keep_secrets(found, learn_formats(found))
     # ordered by start, then kind
     ordered = kept.withColumn("found", F.sort_array(F.transform("found", lambda s: F.struct(s["start"], s["kind"], s["end"]))))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    counts = [_count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     digest = F.sha2(_listed(F.filter("found", lambda s: s["kind"] < 3)), 256)
     return ordered.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("found")).alias("spans"))

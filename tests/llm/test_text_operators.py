@@ -244,6 +244,14 @@ def test_secrets_are_found_and_masked(spark):
     assert [r.text for r in rows] == ["[secret]' then [secret] and [secret], token: x", "clean words", None, ""]
 
 
+def test_secrets_of_documents_are_counted_by_kind(spark, tmp_path):
+    key, number = "AKIA" + "A1B2C3D4E5F6G7H8", "0123456789abcdef01234567"  # made up for the test
+    texts = ["clean words", None, key, f"{number} {number}", f"token: hunter22 {key} {number} {number}", f"secret={number}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 0, 0), (0, 0, 0), (0, 1, 0), (0, 0, 2), (1, 1, 2), (1, 0, 1)]
+
+
 def test_formats_are_learned_from_labelled_values():
     rng = random.Random(2)  # credentials made up for the test
     made = ["ab" + "".join(rng.choice("0123456789") for _ in range(8)) + rng.choice("XYZ") * 4 for _ in range(300)]
