@@ -202,6 +202,13 @@ def test_shingle_join_matches_brute_force(spark, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_different_shingles_have_different_codes(spark):
+    texts = [(" ".join(f"{k}-{i}" for i in range(8_000)),) for k in range(100)]
+    sets = shingle_join.coded(spark.createDataFrame(texts, "text string"), np.zeros(0, np.uint64), False)
+    codes = sets.selectExpr("explode(codes) as code").agg({"code": "count"}).first()[0]
+    assert codes > 250_000 and sets.selectExpr("explode(codes) as code").distinct().count() == codes
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "SETS_PER_TASK", 8)
     base = [f"v{i}" for i in range(100)]
