@@ -15,8 +15,8 @@ from shelfcast.llm.common import worker_table
 
 #: The id 1 ends every document.
 END = (1).to_bytes(4, "little")
-#: Words that one worker remembers; beyond this it starts anew.
-MOST_WORDS = 800_000
+#: Words that one worker remembers; beyond this it forgets all but the first half, where the frequent ones are.
+MOST_WORDS = 300_000
 TRAILING = b".,!?;"
 #: Scripts before this character (Latin, Greek, Cyrillic) have words of plain letters.
 AFTER_CYRILLIC = "\u0530"
@@ -70,7 +70,8 @@ class WordEncoder(dict):
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a whole text with the end id; a null text counts as empty."""
         if len(self) > MOST_WORDS:
-            self.clear()
+            for word in list(self)[MOST_WORDS // 2 :]:
+                del self[word]
         return b"".join(map(self.__getitem__, (text or b"").split())) + END
 
 
