@@ -16,6 +16,19 @@ from shelfcast.functions.cleaning import clip_returns, false_if_null
 from shelfcast.operators.broadcast import bounded_broadcast, sized_broadcast
 
 
+#: Rows that a task gets when many are grouped at once, few enough to stay in memory.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as its number of rows needs.
+
+    For keys with few rows each.  Grouping by them then needs no other exchange,
+    and the memory of a task does not grow with the table.
+    """
+    return df.repartition(max(1, -(-df.count() // ROWS_PER_TASK)), *keys)
+
+
 def dedupe_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per delivered id (copies of an id are identical rows)."""
     return df.dropDuplicates([key])

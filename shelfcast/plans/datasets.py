@@ -5,9 +5,9 @@
     values unchanged.  Each file is sorted by date, so the Parquet row-group
     statistics let later date filters skip most of the data.
 ``region_dataset``
-    the ingested fact of one state's stores, cleaned, with product family,
-    kept to the top-k catalogue families.  Built without any shuffle of the
-    fact (broadcast semi-join and join against size-checked dimensions).
+    the delivered fact of one state's stores, cleaned, with product family,
+    kept to the top-k catalogue families.  The fact is filtered first, so
+    only rows that stay are shuffled to keep each id once.
 ``prepared_quarter``
     the region dataset cut to one quarter (the modelling period), staged as
     its own table by a job that reloads the region table.
@@ -36,11 +36,12 @@ def dedupe_and_cluster(df: DataFrame) -> DataFrame:
     """One row per id, each output file sorted by date.
 
     The de-duplication is one hash exchange on id (ids are near-unique, so
-    it spreads evenly however skewed stores or days are).  Sorting inside
+    it spreads evenly however skewed stores or days are, and there is nothing
+    to combine before it).  Sorting inside
     each partition by (date, store, item) gives every Parquet row group a
     narrow date range, so later date predicates skip most row groups.
     """
-    return prepare.dedupe_ids(df).sortWithinPartitions("date", "store_nbr", "item_nbr")
+    return prepare.dedupe_ids(prepare.spread(df, ["id"])).sortWithinPartitions("date", "store_nbr", "item_nbr")
 
 
 def ingested_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,13 @@ def ingested_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_region(
     sales: DataFrame, stores: DataFrame, products: DataFrame, state: str = DEFAULT_STATE, k: int = DEFAULT_TOP_K
 ) -> DataFrame:
-    """Region, cleaning, family and top-k filter over de-duplicated sales."""
+    """Region, family and top-k filter, one row per id, and cleaning.
+
+    Copies of an id are identical, so the filters keep all of them or none.
+    """
     region = prepare.filter_region(sales, stores, state)
     with_family = prepare.keep_top_families(region, products, k)
-    cleaned = prepare.clean_sales(with_family)
+    cleaned = prepare.clean_sales(dedupe_and_cluster(with_family))
     return cleaned.select("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion", "family")
 
 
@@ -73,7 +77,7 @@ def region_dataset(
         "region_dataset",
         [tables.path(n) for n in ("store_item_sales", "stores", "products")],
         {"state": state, "k": k, "version": 1},
-        lambda: build_region(ingested_sales(spark, data_dir), tables.stores(), tables.products(), state, k),
+        lambda: build_region(tables.sales(), tables.stores(), tables.products(), state, k),
     )
 
 

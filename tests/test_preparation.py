@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.dates import parse_iso_day
 from shelfcast.operators import prepare
-from shelfcast.plans import exploration, preparation
+from shelfcast.plans import datasets, exploration, preparation
 from shelfcast.plans.preparation import request_checks, standardize_upload
 
 
@@ -116,3 +116,15 @@ def test_upload_is_compared_by_distinct_values(spark):
         1: (2, 3, "equal"), 2: (2, 1, "different"), 3: (1, 1, "equal"), 4: (1, 1, "different"),
         5: (1, 0, "only_sales"), 6: (0, 2, "only_upload"), 7: (1, 1, "equal"),
     }
+
+
+SALES_ROWS = [(i % 40, dt.date(2014, 1, 1 + i % 40 % 20), 1 + i % 2, 7, 2.0, None) for i in range(80)]  # every id twice
+SALES_COLUMNS = "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean"
+
+
+def test_region_holds_each_delivered_id_once(spark):
+    sales = spark.createDataFrame(SALES_ROWS, SALES_COLUMNS)
+    stores = spark.createDataFrame([(1, "Guayas"), (2, "Other")], "store_nbr long, state string")
+    products = spark.createDataFrame([(7, "DAIRY")], "item_nbr long, family string")
+    rows = datasets.build_region(sales, stores, products).collect()
+    assert sorted(r["id"] for r in rows) == list(range(0, 40, 2))
