@@ -157,12 +157,17 @@ def reconcile_planner_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, item and day keys delivered under more than one id."""
-    sales = datasets.ingested_sales(spark, data_dir)
+    """Store, item and day keys delivered under more than one id.
+
+    Copies of an id share its key, so one exchange by key serves to count each
+    id once and to group them.
+    """
+    keys = ["date", "store_nbr", "item_nbr"]
+    sales = prepare.spread(Tables(spark, data_dir).sales().drop("onpromotion"), keys).dropDuplicates([*keys, "id"])
     return (
-        sales.groupBy("date", "store_nbr", "item_nbr")
+        sales.groupBy(*keys)
         .agg(
-            F.count_distinct("id").alias("n_ids"),
+            F.count("id").alias("n_ids"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
             F.count_distinct("unit_sales").alias("n_sales_values"),
