@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import weekday
-from shelfcast.operators import profile
+from shelfcast.operators import prepare, profile
 from shelfcast.operators.series import autocorrelation, difference
 from shelfcast.plans import datasets
 from shelfcast.plans.outputs import output_path, write_table
@@ -62,14 +62,20 @@ def families_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("rank", rank).select("store_nbr", "family", "rank", "n_rows")
 
 
+def series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, item and day of every delivered row, each series in one task; copies of a row add no day."""
+    keys = ["store_nbr", "item_nbr"]
+    return prepare.spread(Tables(spark, data_dir).sales().select(*keys, "date"), keys)
+
+
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct days, first and last day of every store x item series."""
-    return profile.series_coverage(datasets.ingested_sales(spark, data_dir))
+    return profile.series_coverage(series_days(spark, data_dir))
 
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days of each series between its own first and last day."""
-    return profile.gap_report(datasets.ingested_sales(spark, data_dir))
+    return profile.gap_report(series_days(spark, data_dir))
 
 
 def coverage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

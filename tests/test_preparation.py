@@ -128,3 +128,17 @@ def test_region_holds_each_delivered_id_once(spark):
     products = spark.createDataFrame([(7, "DAIRY")], "item_nbr long, family string")
     rows = datasets.build_region(sales, stores, products).collect()
     assert sorted(r["id"] for r in rows) == list(range(0, 40, 2))
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(prepare, "ROWS_PER_TASK", 5)
+    spark.createDataFrame(SALES_ROWS, SALES_COLUMNS).write.parquet(f"{tmp_path}/store_item_sales.parquet")
+    sales = spark.read.parquet(f"{tmp_path}/store_item_sales.parquet")
+    assert datasets.dedupe_and_cluster(sales).rdd.getNumPartitions() == 16
+    for job in (preparation.validate_sales_keys, exploration.series_coverage, exploration.series_gap_report):
+        found = job(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() == 16
+    days = {(r["store_nbr"], r["n_days"]) for r in exploration.series_coverage(spark, str(tmp_path)).collect()}
+    assert days == {(1, 10), (2, 10)}
+    keys = preparation.validate_sales_keys(spark, str(tmp_path)).collect()
+    assert len(keys) == 20 and {(r["n_ids"], r["last_id"] - r["first_id"], r["n_sales_values"]) for r in keys} == {(2, 20, 1)}
