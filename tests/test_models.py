@@ -56,6 +56,13 @@ def test_same_seed_same_predictions(spark):
     assert sorted(one) == sorted(two)
 
 
+def test_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(120_000).selectExpr("id % 1000 as a", "id as label")
+    assert models.packed(rows).rdd.getNumPartitions() == 3
+    assert models.packed(rows.limit(1_000)).rdd.getNumPartitions() == 1
+    assert [models.fit_partitions(n) for n in (0, 1_000_000, 6_000_000, 60_000_000)] == [1, 12, 12, 120]
+
+
 def test_grid_sample_is_seeded_and_distinct():
     a = models.sample_grid(models.SEARCH_SPACE, 20, 42)
     b = models.sample_grid(models.SEARCH_SPACE, 20, 42)
