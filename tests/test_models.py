@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import tempfile
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -63,6 +65,13 @@ def test_training_rows_are_spread_over_tasks(spark):
     assert [models.fit_partitions(n) for n in (0, 1_000_000, 6_000_000, 60_000_000)] == [1, 12, 12, 120]
 
 
+def test_runs_recorded_at_once_are_all_kept(spark, tmp_path):
+    metrics = spark.createDataFrame([(1.0,)], "MAE double")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda n: models.log_run(metrics, str(tmp_path / "runs"), "test", f"run {n}", {}), range(24)))
+    assert {r["run_name"] for r in spark.read.parquet(str(tmp_path / "runs")).collect()} == {f"run {n}" for n in range(24)}
+
+
 def test_grid_sample_is_seeded_and_distinct():
     a = models.sample_grid(models.SEARCH_SPACE, 20, 42)
     b = models.sample_grid(models.SEARCH_SPACE, 20, 42)
