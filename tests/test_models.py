@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import tempfile
-
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
