@@ -7,6 +7,7 @@ import itertools
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast import schemas
 from shelfcast.operators.versions import apply_delivery
@@ -108,3 +109,20 @@ def test_load_csv_deliveries_joins_the_catalogues(spark, tmp_path):
         2: (dt.date(2014, 1, 2), 9, 99, None, None, None, None, None, None),
         3: (dt.date(2014, 1, 3), 1, 10, -4.0, False, "BEVERAGES ", 0, "Bahía", "Guayas"),
     }
+
+
+def test_only_files_with_line_breaks_are_read_whole(spark, tmp_path):
+    """Made-up files: one of plain lines, one whose quoted fields go over two lines."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    (tmp_path / "plain 1.csv").write_text("id,name\n" + "".join(f'{n},"a ""{n}"", b"\n' for n in range(4000)))
+    (tmp_path / "breaks.csv").write_text("name,id\n" + "".join(f'"a\n{n}",{n}\n' for n in range(4000, 8000)))
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        found = read_csv_folder(spark, str(tmp_path), schema)
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)
+    assert {r["id"]: r["name"] for r in rows} == {n: f'a "{n}", b' if n < 4000 else f"a\n{n}" for n in range(8000)} and len(rows) == 8000
+    assert len({r["task"] for r in rows if r["id"] < 4000}) > 2
+    assert len({r["task"] for r in rows if r["id"] >= 4000}) == 1
