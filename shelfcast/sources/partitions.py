@@ -24,14 +24,15 @@ def version_exists(spark: SparkSession, path: str, order: int) -> bool:
     return bool(fs.globStatus(pattern))
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, order: int | None = None) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str, order: int | None = None, dealt: bool = False) -> None:
     """Write the rows of ``df`` in place of the partitions (values of ``by``) that occur in it.
 
     Versions with a higher ``order`` win; by default that is the time.  Each
-    partition is written in files of the session's advisory partition size.
+    partition is written in files of the session's advisory partition size, or
+    as the tasks hold it if the rows are already ``dealt`` out by it.
     """
     target = f"{path}/{time.time_ns() if order is None else order:020d}-{uuid.uuid4().hex[:8]}"
-    df.hint("rebalance", by).write.partitionBy(by).parquet(target)
+    (df if dealt else df.hint("rebalance", by)).write.partitionBy(by).parquet(target)
 
 
 def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:

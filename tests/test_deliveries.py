@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast import schemas
-from shelfcast.operators.versions import apply_delivery
+from shelfcast.operators.versions import apply_delivery, current_versions, deal_by_key
 from shelfcast.plans.deliveries import SNAPSHOT_KEYS, SNAPSHOT_SCHEMA, current_sales_snapshot, load_csv_deliveries
 from shelfcast.sources.deliveries import read_csv_folder
 from shelfcast.sources.partitions import read_partitions, replace_partitions, version_exists
@@ -40,6 +40,15 @@ def test_deliveries_in_any_order_give_the_same_snapshot(spark, tmp_path):
         assert sorted(map(tuple, read_partitions(spark, path + "/current", SNAPSHOT_SCHEMA).collect())) == CURRENT
 
 
+def test_versions_are_shuffled_once(spark, capsys):
+    one, two, three = frames(spark)
+    versions = deal_by_key(one.union(two).union(three), SNAPSHOT_KEYS).dropDuplicates([*SNAPSHOT_KEYS, "id"])
+    current = current_versions(versions, SNAPSHOT_KEYS)
+    assert sorted(map(tuple, current.select(*SNAPSHOT_SCHEMA.replace(",", "").split()[::2]).collect())) == CURRENT
+    current.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_snapshot_job_merges_only_new_files(spark, tmp_path):
     table = tmp_path / "store_item_sales.parquet"
     one, two, three = frames(spark)
