@@ -145,15 +145,16 @@ def recent_share(df: DataFrame, keys: Sequence[str], flag: Column, out: str, day
     """Add ``out``: the share of rows with ``flag`` among the group's rows of the ``days`` calendar days before the row's own.
 
     0 if there are none; a null key is a group of its own.  Rows are first
-    counted per group and day, so the window runs over days and a group of any
-    number of rows costs one row a day.
+    gathered per group and day, so the window runs over days and no row is
+    joined to its share.
     """
-    names = {k: f"_of_{k}" for k in [*keys, date]}
-    counts = df.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"), F.count_if(flag).alias("_flagged")).withColumnsRenamed(names)
-    before = Window.partitionBy(*[names[k] for k in keys]).orderBy(F.unix_date(names[date])).rangeBetween(-days, -1)
+    others = [c for c in df.columns if c not in (*keys, date)]
+    daily = df.groupBy(*keys, date).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(flag).alias("_flagged"), F.collect_list(F.struct(*others)).alias("_rows")
+    )
+    before = Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(-days, -1)
     share = F.coalesce(F.sum("_flagged").over(before) / F.sum("_n").over(before), F.lit(0.0))
-    shares = sized_broadcast(counts.select(*names.values(), share.alias(out)))
-    return df.join(shares, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()]).drop(*names.values())
+    return daily.select(*keys, date, "_rows", share.alias(out)).select(*keys, date, out, F.inline("_rows")).select(*df.columns, out)
 
 
 def difference(

@@ -224,8 +224,13 @@ def oil_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_share_features(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """How intensely the store promoted the row's product family in the week
-    before: the share of its rows that were on promotion."""
-    sales = datasets.ingested_sales(spark, data_dir).select("id", "date", "store_nbr", "item_nbr", "onpromotion")
-    sales = prepare.attach_items(sales, Tables(spark, data_dir).products(), ["family"])
+    before: the share of its rows that were on promotion.
+
+    Copies of an id are identical, so they are in one group and day, and each id
+    is kept once where the rows of a day are gathered.
+    """
+    tables, day = Tables(spark, data_dir), ["store_nbr", "family", "date"]
+    sales = prepare.attach_items(tables.sales().select("id", "date", "store_nbr", "item_nbr", "onpromotion"), tables.products(), ["family"])
+    sales = prepare.spread(sales.select("id", *day, "onpromotion"), day).dropDuplicates(["id", *day])
     shares = recent_share(sales, ["store_nbr", "family"], false_if_null("onpromotion"), "promo_share_7", days)
     return shares.select("id", "date", "store_nbr", "family", "promo_share_7")

@@ -88,3 +88,12 @@ def test_recent_share_counts_the_days_before(spark):
     found = recent_share(frame, ["family"], frame["promoted"], "share").collect()
     assert len(found) == len(rows)
     assert {(r["family"], r["date"].day, r["share"]) for r in found} == {(f, *s) for f in ("DAIRY", None) for s in [(1, 0.0), (2, 0.25), (3, 0.4), (9, 0.5), (20, 0.0)]}
+
+
+def test_recent_share_joins_no_rows(spark, capsys):
+    frame = spark.range(100).selectExpr("id", "id % 3 as family", "date_add(date'2014-01-01', cast(id % 9 as int)) as date", "id % 2 = 0 as promoted")
+    shares = recent_share(frame, ["family"], frame["promoted"], "share")
+    assert shares.columns == [*frame.columns, "share"] and shares.count() == 100
+    shares.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
