@@ -35,25 +35,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Series trained together in one task.
 SERIES_PER_BUCKET = 64
 
+#: Series whose models are fitted at once, few enough for their arrays to stay in a core's cache.
+SERIES_PER_STACK = 16
+
 
 def _t(a: np.ndarray) -> np.ndarray:
     """Transpose the last two axes (one matrix per series)."""
     return np.swapaxes(a, -1, -2)
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
-
-
 class LSTMStack:
     """``n`` independent LSTM(hidden) -> Dense(dense, ReLU) -> Dense(1)
     regressors with squared error, trained side by side.
 
     Every parameter has a leading axis of length ``n``; series never share
-    weights, gradients or optimizer state.
+    weights, gradients or optimizer state.  All steps' gates and inputs are kept in
+    one array each, so a pass takes few NumPy calls on large arrays.
     """
 
-    def __init__(self, n: int, hidden: int = 32, dense: int = 16, seed: int = 42):
+    def __init__(self, n: int, hidden: int = 32, dense: int = 16, seed: int = 42, dtype: type = np.float64):
         rng = np.random.default_rng(seed)
         h = hidden
 
@@ -72,61 +72,72 @@ class LSTMStack:
             "W2": glorot(dense, 1),
             "b2": np.zeros((n, 1)),
         }
+        self.params = {k: v.astype(dtype) for k, v in self.params.items()}
         self.hidden = h
+        # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all gates; the third is a plain tanh
+        self.half = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], dtype), h)
 
     def forward(self, x: np.ndarray):
         """x: (series, batch, steps). Returns (series, batch) predictions."""
         p, h = self.params, self.hidden
         s, n, steps = x.shape
-        hs = [np.zeros((s, n, h))]
-        cs = [np.zeros((s, n, h))]
-        gates = []
+        weights = np.concatenate([p["Wh"], p["Wx"], p["b"][:, None, :]], axis=1)
+        inputs = np.ones((steps, s, n, h + 2), weights.dtype)  # hidden state, the step's value and 1 for the bias
+        inputs[0, ..., :h] = 0.0
+        inputs[..., h] = np.moveaxis(x, -1, 0)
+        cells = np.zeros((steps + 1, s, n, h), weights.dtype)
+        tanhs = np.empty((steps, s, n, h), weights.dtype)
+        gates = np.empty((steps, s, n, 4 * h), weights.dtype)
         for t in range(steps):
-            z = x[:, :, t : t + 1] * p["Wx"] + hs[-1] @ p["Wh"] + p["b"][:, None, :]
-            i = _sigmoid(z[..., :h])
-            f = _sigmoid(z[..., h : 2 * h])
-            g = np.tanh(z[..., 2 * h : 3 * h])
-            o = _sigmoid(z[..., 3 * h :])
-            c = f * cs[-1] + i * g
-            hs.append(o * np.tanh(c))
-            cs.append(c)
-            gates.append((i, f, g, o))
-        z1 = hs[-1] @ p["W1"] + p["b1"][:, None, :]
+            a = np.matmul(inputs[t], weights, out=gates[t])
+            a *= self.half
+            np.tanh(a, out=a)
+            a *= self.half
+            a += 1.0 - self.half
+            np.multiply(a[..., h : 2 * h], cells[t], out=cells[t + 1])
+            cells[t + 1] += a[..., :h] * a[..., 2 * h : 3 * h]
+            np.tanh(cells[t + 1], out=tanhs[t])
+            last = a[..., 3 * h :] * tanhs[t]
+            if t + 1 < steps:
+                inputs[t + 1, ..., :h] = last
+        z1 = last @ p["W1"] + p["b1"][:, None, :]
         a1 = np.maximum(z1, 0.0)
         out = (a1 @ p["W2"] + p["b2"][:, None, :])[..., 0]
-        return out, (x, hs, cs, gates, z1, a1)
+        return out, (inputs, cells, tanhs, gates, last, z1, a1)
 
     def gradients(self, x: np.ndarray, y: np.ndarray):
         """Per-series mean squared error (series,) and gradients."""
         p, h = self.params, self.hidden
-        out, (x, hs, cs, gates, z1, a1) = self.forward(x)
+        out, (inputs, cells, tanhs, gates, last, z1, a1) = self.forward(x)
         s, n, steps = x.shape
         diff = out - y
         loss = np.mean(diff**2, axis=1)
         dout = (2.0 / n) * diff[..., None]
-        grads = {k: np.zeros_like(v) for k, v in p.items()}
-        grads["W2"] = _t(a1) @ dout
-        grads["b2"] = dout.sum(axis=1)
+        grads = {"W2": _t(a1) @ dout, "b2": dout.sum(axis=1)}
         dz1 = dout @ _t(p["W2"]) * (z1 > 0)
-        grads["W1"] = _t(hs[-1]) @ dz1
+        grads["W1"] = _t(last) @ dz1
         grads["b1"] = dz1.sum(axis=1)
         dh = dz1 @ _t(p["W1"])
-        dc_next = np.zeros((s, n, h))
+        dc = np.zeros_like(dh)
+        dz = np.empty_like(gates[0])
+        back = np.ascontiguousarray(_t(p["Wh"]))
+        dw = np.zeros((s, h + 2, 4 * h), gates.dtype)
         for t in reversed(range(steps)):
-            i, f, g, o = gates[t]
-            tc = np.tanh(cs[t + 1])
-            do = dh * tc
-            dc = dc_next + dh * o * (1.0 - tc**2)
-            di = dc * g
-            dg = dc * i
-            df = dc * cs[t]
-            dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g**2), do * o * (1 - o)], axis=2)
-            grads["Wx"] += x[:, None, :, t] @ dz
-            grads["Wh"] += _t(hs[t]) @ dz
-            grads["b"] += dz.sum(axis=1)
-            dh = dz @ _t(p["Wh"])
-        return loss, grads
+            a, tc = gates[t], tanhs[t]
+            i, f, g, o = (a[..., k * h : (k + 1) * h] for k in range(4))
+            dc += dh * o * (1.0 - tc * tc)
+            np.multiply(dc, g, out=dz[..., :h])
+            np.multiply(dc, cells[t], out=dz[..., h : 2 * h])
+            np.multiply(dc, i, out=dz[..., 2 * h : 3 * h])
+            np.multiply(dh, tc, out=dz[..., 3 * h :])
+            slope = a * a
+            np.subtract(a, slope, out=slope)
+            np.subtract(1.0, g * g, out=slope[..., 2 * h : 3 * h])
+            dz *= slope
+            dc *= f
+            dw += _t(inputs[t]) @ dz
+            dh = dz @ back
+        return loss, grads | {"Wh": dw[:, :h], "Wx": dw[:, h : h + 1], "b": dw[:, h + 1]}
 
     def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 16, lr: float = 1e-3, seed: int = 42):
         """Adam with mini-batches in a seeded shuffled order each epoch."""
@@ -142,12 +153,11 @@ class LSTMStack:
                 idx = order[start : start + batch]
                 _, grads = self.gradients(x[:, idx], y[:, idx])
                 step += 1
+                rate, unbias = lr / (1 - b1**step), 1 / np.sqrt(1 - b2**step)
                 for k, gk in grads.items():
-                    m[k] = b1 * m[k] + (1 - b1) * gk
-                    v[k] = b2 * v[k] + (1 - b2) * gk * gk
-                    mhat = m[k] / (1 - b1**step)
-                    vhat = v[k] / (1 - b2**step)
-                    self.params[k] -= lr * mhat / (np.sqrt(vhat) + eps)
+                    m[k] += (1 - b1) * (gk - m[k])
+                    v[k] += (1 - b2) * (gk * gk - v[k])
+                    self.params[k] -= float(rate) * m[k] / (np.sqrt(v[k]) * float(unbias) + eps)
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -166,18 +176,27 @@ def fit_predict(
 
     Shapes: train_x (series, n_train, window), train_y (series, n_train),
     test_x (series, n_test, window).  Without training windows a series is
-    forecast by its last observed value.
+    forecast by its last observed value.  Models are fitted in single precision,
+    which is ample for standardised values and takes half the time.
     """
     s = train_x.shape[0]
     if train_x.shape[1] == 0:
         return test_x[:, :, -1].astype(float)
+    if s > SERIES_PER_STACK:
+        parts = [slice(i, i + SERIES_PER_STACK) for i in range(0, s, SERIES_PER_STACK)]
+        return np.concatenate([fit_predict(train_x[p], train_y[p], test_x[p], epochs, batch, seed) for p in parts])
     both = np.concatenate([train_x.reshape(s, -1), train_y], axis=1)
     mu = both.mean(axis=1)
     sd = both.std(axis=1)
     sd = np.where(sd > 0, sd, 1.0)
-    model = LSTMStack(s, seed=seed)
-    model.fit((train_x - mu[:, None, None]) / sd[:, None, None], (train_y - mu[:, None]) / sd[:, None], epochs, batch, seed=seed)
-    pred = model.predict((test_x - mu[:, None, None]) / sd[:, None, None]) * sd[:, None] + mu[:, None]
+
+    def scaled(x: np.ndarray) -> np.ndarray:
+        shape = (s,) + (1,) * (x.ndim - 1)
+        return ((x - mu.reshape(shape)) / sd.reshape(shape)).astype(np.float32)
+
+    model = LSTMStack(s, seed=seed, dtype=np.float32)
+    model.fit(scaled(train_x), scaled(train_y), epochs, batch, seed=seed)
+    pred = model.predict(scaled(test_x)).astype(float) * sd[:, None] + mu[:, None]
     return np.where(np.isfinite(pred), pred, mu[:, None])
 
 

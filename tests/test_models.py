@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.operators import models
+from shelfcast.operators import models, sequence
 from shelfcast.operators.sequence import LSTMStack, fit_predict, sequence_forecasts
 
 
@@ -122,6 +122,16 @@ def test_series_trained_together_stay_independent():
     assert np.allclose(alone, together, rtol=1e-9, atol=1e-9)
 
 
+def test_large_stacks_are_fitted_in_parts(monkeypatch):
+    x, y = zip(*(weekly_windows(seed=n) for n in range(5)))
+    x, y = np.stack(x), np.stack(y)
+    whole = fit_predict(x[:, :45], y[:, :45], x[:, 45:], epochs=2)
+    sizes, make = [], LSTMStack.__init__
+    monkeypatch.setattr(sequence, "SERIES_PER_STACK", 2)
+    monkeypatch.setattr(LSTMStack, "__init__", lambda self, n, **kw: sizes.append(n) or make(self, n, **kw))
+    assert np.allclose(whole, fit_predict(x[:, :45], y[:, :45], x[:, 45:], epochs=2), rtol=1e-6) and sizes == [2, 2, 1]
+
+
 def test_sequence_forecasts_one_model_per_series(spark):
     x, y = weekly_windows()
     rows = []
