@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import bound_batches, read_table, stored, worker_table
+from shelfcast.llm.common import bound_batches, read_table, release_memory, stored
 
 #: Most labelled texts of each language from which its model is fitted.
 SAMPLE = 300
@@ -53,6 +53,7 @@ def fit_text_model(df: DataFrame, sample: int = SAMPLE) -> TextModel:
     chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
+        release_memory()
         counts = sum(np.bincount(_cells(t), minlength=CELLS) for t in rows["text"])
         return pd.DataFrame({"language": rows["language"][:1], "counts": [counts]})
 
@@ -84,10 +85,11 @@ def identify(df: DataFrame, text: str, declared: str, host: str, trust: float =
 
     @F.pandas_udf("array<double>")
     def likelihoods(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        worker_table.cache_clear()
+        release_memory()
         table = shared.value
         for texts in batches:
             yield texts.map(lambda t: TEMPER * table[:, _cells(t or "")].sum(axis=1, dtype=float))
+        release_memory()
 
     name = F.regexp_extract(F.lower(F.coalesce(F.col(host), F.lit(""))), r"^(?:[a-z]+://)?([^/:?#]*)", 1)
     keys = {"_host": name, "_suffix": F.regexp_extract(name, r"\.([^.]+)$", 1)}

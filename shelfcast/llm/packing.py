@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import read_table, running_total, stored, unit_hash
+from shelfcast.llm.common import read_table, release_memory, running_total, stored, unit_hash
 from shelfcast.llm.word_encoder import tokenizer_path, word_encoder
 
 CAPACITY = 4096
@@ -121,6 +121,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, doc_id: str
     table = np.array([(first[r.length] + r.first_rank, *r) for r in runs], dtype=np.int64).reshape(-1, 7)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         starts = np.array(sorted(first.items()), dtype=np.int64)
         for batch in batches:
             length, rank = (np.asarray(batch.column(c)) for c in ("length", "before"))
