@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import models, sequence
 from shelfcast.operators.sequence import LSTMStack, fit_predict, sequence_forecasts
+from shelfcast.operators.tree_tables import tree_tables
 
 
 def planted(spark, n=600, seed=3):
@@ -23,6 +24,10 @@ def planted(spark, n=600, seed=3):
     return spark.createDataFrame(rows, "id long, a double, b double, c double, unit_sales double, split string")
 
 
+def odd_rows(rows):
+    return rows.where("id >= 1000").orderBy("id").collect()
+
+
 SMALL = {"n_trees": 15, "max_depth": 3, "learning_rate": 0.3, "subsample": 1.0, "feature_subsample": 1.0, "seed": 42}
 
 
@@ -57,6 +62,21 @@ def test_same_seed_same_predictions(spark):
     assert sorted(one) == sorted(two)
 
 
+def test_tables_predict_what_the_trees_do(spark):
+    df = planted(spark)
+    names = ["a", "b", "c"]
+    model = models.fit_gbt(df, names, dict(SMALL, n_trees=30, max_depth=6, subsample=0.8))
+    odd = [(1000 + i, a, b, 0.5, None, "test") for i, (a, b) in enumerate([(float("nan"), 0.2), (float("inf"), -1e9), (0.1, float("nan"))])]
+    rows = df.union(spark.createDataFrame(odd, df.schema))
+    expected = {r["id"]: r["prediction"] for r in model.transform(rows).collect()}
+    found = {r["id"]: r["y_pred"] for r in models.score(model, rows, ["id"]).collect()}
+    tables = tree_tables(model.stages[-1].toDebugString, len(names))
+    direct = tables.predict([np.array([r[n] for r in odd_rows(rows)]) for n in names])
+    assert found.keys() == expected.keys()
+    assert all(abs(found[i] - expected[i]) < 1e-9 for i in expected)
+    assert np.allclose(direct, [expected[r["id"]] for r in odd_rows(rows)], atol=1e-9)
+
+
 def test_training_rows_are_spread_over_tasks(spark):
     rows = spark.range(120_000).selectExpr("id % 1000 as a", "id as label")
     assert models.packed(rows).rdd.getNumPartitions() == 3
